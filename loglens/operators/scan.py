@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOCAL_BITS = 33  # monotonically_increasing_id: partition id << 33 | row index
-
 
 def _partitions(spark: SparkSession, partitions: int | None) -> int:
     if partitions:
@@ -23,21 +21,28 @@ def _partitions(spark: SparkSession, partitions: int | None) -> int:
 
 
 def _ordered(df: DataFrame, order: list[str | Column], partitions: int | None) -> DataFrame:
-    """Range-partition and sort; tag rows with partition and local index.
-
-    An explicit partition count keeps adaptive execution from coalescing the
-    range partitions, so the tags are the same in every branch that reads
-    this plan.
+    """Tag rows with a range bucket ``_part`` of the first order column and sort.
+
+    Bucket bounds are approximate quantiles of the first order column,
+    computed once (``n - 1`` numbers reach the driver). The bucket is then a
+    pure function of the row, so every branch that reads this plan sees the
+    same buckets; Spark's own range partitioner samples with a seed that
+    differs per plan branch and cannot promise that. Buckets are hashed to
+    ``n`` partitions and sorted by (bucket, order) within each.
     """
     n = _partitions(df.sparkSession, partitions)
-    rid = F.monotonically_increasing_id()
+    first = order[0]
+    first_col = F.col(first) if isinstance(first, str) else first
+    part = F.lit(0)
+    if n > 1:
+        qs = [(i + 1) / n for i in range(n - 1)]
+        found = df.agg(F.percentile_approx(first_col, qs, 10_000)).first()[0] or []
+        for b in sorted({b for b in found if b is not None}):
+            part = part + (first_col >= F.lit(b)).cast("int")
     return (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_rid", rid)
-        .withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS))
-        .withColumn("_local", F.col("_rid").bitwiseAND((1 << _LOCAL_BITS) - 1))
-        .drop("_rid")
+        df.withColumn("_part", part)
+        .repartition(n, "_part")
+        .sortWithinPartitions("_part", *order)
     )
 
 
@@ -56,17 +61,14 @@ def number_rows(
 ) -> DataFrame:
     """Add ``pos``: 1-based position of each row in ``order``.
 
-    Ties in ``order`` are numbered in an unspecified but repeatable order,
-    so callers pass an order that is unique. Works for any row count: the
-    driver only sees one small row per range partition.
+    A running count over the range-sorted partitions (see
+    :func:`running_sum`). Ties in ``order`` are numbered in an unspecified
+    order, so callers pass an order that is unique. Works for any row
+    count: the driver only sees one small row per range partition.
     """
-    tagged = _ordered(df, order, partitions)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _exclusive_offsets(counts, "_n", "_off")
-    numbered = tagged.join(F.broadcast(offsets), "_part", "left")
-    return numbered.withColumn(
-        pos, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + 1).cast("int")
-    ).drop("_part", "_local", "_off")
+    ones = df.withColumn("_one", F.lit(1).cast("long"))
+    counted = running_sum(ones, order, "_one", pos, partitions)
+    return counted.withColumn(pos, F.col(pos).cast("int")).drop("_one")
 
 
 def _running(
@@ -87,18 +89,28 @@ def _running(
     schema = T.StructType(list(tagged.schema.fields) + [T.StructField(out, T.LongType())])
 
     def local_scan(batches):
-        carry = None
+        # Rows arrive sorted by (bucket, order); the scan restarts per bucket.
+        carry_part, carry = None, None
         for pdf in batches:
             col = pdf[value].astype("float64")
+            groups = pdf["_part"]
             if how == "sum":
-                run = col.fillna(0).cumsum() + (carry or 0)
+                run = col.fillna(0).groupby(groups, sort=False).cumsum()
             else:
-                run = col.cummax().ffill()
-                if carry is not None:
-                    run = run.fillna(carry).clip(lower=carry)
-            if len(run) and run.notna().any():
-                carry = float(run.dropna().iloc[-1])
-            pdf[out] = run.astype("Int64")
+                run = col.groupby(groups, sort=False).cummax()
+                run = run.groupby(groups, sort=False).ffill()
+            if carry is not None and len(pdf):
+                same = groups == carry_part
+                if how == "sum":
+                    run = run.where(~same, run + carry)
+                else:
+                    run = run.where(~same, run.fillna(carry).clip(lower=carry))
+            if len(pdf):
+                carry_part = groups.iloc[-1]
+                last = run[groups == carry_part].dropna()
+                carry = float(last.iloc[-1]) if len(last) else carry if (
+                    carry is not None and carry_part == groups.iloc[-1]) else None
+            pdf[out] = run.round().astype("Int64")
             yield pdf
 
     scanned = tagged.mapInPandas(local_scan, schema)
@@ -107,7 +119,7 @@ def _running(
         total = F.coalesce(F.col("_off"), F.lit(0)) + F.col(out)
     else:
         total = F.greatest(F.col("_off"), F.col(out))
-    return joined.withColumn(out, total.cast("long")).drop("_part", "_local", "_off")
+    return joined.withColumn(out, total.cast("long")).drop("_part", "_off")
 
 
 def running_sum(

@@ -50,7 +50,7 @@ def running_distinct_ips(sketches: DataFrame, order: str = "batch_id", partition
     # An empty frame would give an empty sketch of a smaller size; use NULL.
     prefix = F.when(F.count("_ps").over(earlier) > 0, F.hll_union_agg("_ps").over(earlier))
     prefixes = per_part.select("_part", prefix.alias("_prefix"))
-    local = Window.partitionBy("_part").orderBy("_local").rowsBetween(
+    local = Window.partitionBy("_part").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     run = tagged.withColumn("_run", F.hll_union_agg("sketch").over(local))
     joined = run.join(prefixes, "_part", "left")

@@ -7,11 +7,15 @@ gathering the series into one task:
 
 * ``next(i)``, the first later step whose count exceeds ``count(i) +
   threshold``, is exactly the step that fires after a firing at ``i``.
-  It is found for all steps at once by binary lifting over range-maximum
-  tables (``log2(n)`` equi-joins on the step position).
+  For a non-decreasing series (running distinct counts always are) it is
+  one merge count: ``next(i) = 1 + #{j : count(j) <= count(i) + threshold}``,
+  a distributed running sum over points and queries sorted together. Any
+  other series uses binary lifting over range-maximum tables
+  (``log2(n)`` equi-joins on the step position).
 * The firing steps are the chain of ``next`` pointers from a virtual start
-  step with count 0. Pointer doubling marks that chain in another
-  ``2 * log2(n)`` equi-joins.
+  step with count 0. Fired counts rise by more than ``threshold`` each
+  time, so the chain has at most ``max(count) / threshold + 1`` nodes and
+  pointer doubling marks it in ``2 * log2`` of that many equi-joins.
 
 Every join is on a unique position, so there is no skew, and each level is
 checkpointed so that lineage stays short. The result is exact for any
@@ -23,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.scan import number_rows, running_max
+from loglens.operators.scan import number_rows, running_max, running_sum
 from loglens.sources.store import checkpointed
 
 
@@ -61,8 +65,29 @@ def next_exceeding(points: DataFrame, queries: DataFrame, n: int) -> DataFrame:
     return state.select("q", F.when(F.col("pos") <= n, F.col("pos")).alias("nxt"))
 
 
+def next_exceeding_sorted(points: DataFrame, queries: DataFrame, n: int) -> DataFrame:
+    """As :func:`next_exceeding` for non-decreasing ``c``, by one merge count."""
+    merged = points.select(F.col("c").alias("value"), F.lit(0).alias("kind"),
+                           F.lit(None).cast("long").alias("q"), F.lit(1).cast("long").alias("pt"))
+    merged = merged.unionByName(queries.select(
+        F.col("v").alias("value"), F.lit(1).alias("kind"), "q", F.lit(0).cast("long").alias("pt")))
+    counted = running_sum(merged, ["value", "kind", "q"], "pt", "below")
+    at_query = counted.filter(F.col("kind") == 1)
+    nxt = F.col("below") + 1
+    return at_query.select("q", F.when(nxt <= n, nxt).alias("nxt"))
+
+
+def is_non_decreasing(points: DataFrame) -> bool:
+    """True when ``c`` never drops along ``i`` (one distributed scan)."""
+    scanned = running_max(points, ["i"], "c", "_top")
+    return scanned.filter(F.col("c") < F.col("_top")).limit(1).count() == 0
+
+
 def chain_from(pointers: DataFrame, start: int, n: int) -> DataFrame:
-    """Nodes reached from ``start`` by following ``pointers`` (node, nxt), start included."""
+    """Nodes reached from ``start`` by following ``pointers`` (node, nxt), start included.
+
+    ``n`` bounds the number of nodes on the chain.
+    """
     levels = _levels(n)
     jumps = [checkpointed(pointers.select("node", "nxt"))]
     for _ in range(1, levels + 1):
@@ -103,8 +128,15 @@ def growth_trigger(
     nodes = start.unionByName(points)
     queries = nodes.select(F.col("i").alias("q"), F.col("i").alias("after"),
                            (F.col("c") + F.lit(int(threshold))).alias("v"))
-    pointers = next_exceeding(points, queries, n).select(F.col("q").alias("node"), "nxt")
-    fired_nodes = chain_from(pointers, 0, n).filter(F.col("node") > 0).withColumn("_fired", F.lit(True))
+    if is_non_decreasing(points):
+        found = next_exceeding_sorted(points, queries, n)
+    else:
+        found = next_exceeding(points, queries, n)
+    pointers = checkpointed(found.select(F.col("q").alias("node"), "nxt"))
+    top = points.agg(F.max("c")).first()[0] or 0
+    bound = min(n, max(0, int(top)) // max(1, int(threshold)) + 1)
+    fired_nodes = chain_from(pointers, 0, bound).filter(F.col("node") > 0).withColumn(
+        "_fired", F.lit(True))
 
     flagged = numbered.join(fired_nodes.withColumnRenamed("node", "_i"), "_i", "left").withColumn(
         "fired", F.coalesce(F.col("_fired"), F.lit(False))).drop("_fired")
