@@ -106,8 +106,8 @@ def validate_logs(lines: DataFrame, on_invalid: str = "fail", value: str = "valu
     """Keep 8-field lines whose numbers, level, method, version and path are valid.
 
     With ``on_invalid="drop"`` invalid records are skipped. With ``"fail"``
-    the returned DataFrame raises (via ``raise_error``) as soon as an action
-    meets an invalid record, so a write fed by it fails before committing;
+    the returned DataFrame raises as soon as an action meets an invalid
+    record, whatever columns it reads, so a write fed by it never commits;
     use :func:`ensure_valid` to check eagerly before any write starts.
     """
     if on_invalid not in ("fail", "drop"):
@@ -118,13 +118,9 @@ def validate_logs(lines: DataFrame, on_invalid: str = "fail", value: str = "valu
                            *_typed(F.col("fields")))
     if on_invalid == "drop":
         return checked.filter(F.col("_reason").isNull()).drop("_reason")
-    guarded = checked.withColumn(
-        "_reason",
-        F.when(F.col("_reason").isNull(), F.lit(None)).otherwise(
-            F.raise_error(F.concat(F.lit("invalid log line: "), F.col("_reason")))
-        ),
-    )
-    return guarded.drop("_reason")
+    # In a filter the check cannot be pruned as an unused column.
+    error = F.raise_error(F.concat(F.lit("invalid log line: "), F.col("_reason"))).cast("boolean")
+    return checked.filter(F.when(F.col("_reason").isNull(), F.lit(True)).otherwise(error)).drop("_reason")
 
 
 def ensure_valid(lines: DataFrame, value: str = "value") -> None:

@@ -1,148 +1,58 @@
-"""Distributed ordered scans: row numbering and running totals.
+"""Distributed ordered scans: row numbers, running sums and running maxima.
 
-Both follow the same two-level plan so that no single task ever sees all
-rows: range-partition on the order, compute a per-partition summary (one row
-per partition, so its size is bounded by the partition count), turn the
-summaries into exclusive offsets, and add each partition's offset to a
-partition-local scan.
+Rows are range-partitioned on the whole order, so even one busy timestamp is
+split, and stored once together with their partition number. Each partition
+is then scanned by a window of its own, and the totals of the partitions
+before it, one row each, are added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from loglens.sources.store import checkpointed
 
-def _partitions(spark: SparkSession, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+def in_ranges(df: DataFrame, order: list[str | Column], partitions: int | None = None) -> DataFrame:
+    """``df`` stored in order ranges; ``_part`` numbers them, all of one range before the next."""
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return checkpointed(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
 
-def _ordered(df: DataFrame, order: list[str | Column], partitions: int | None) -> DataFrame:
-    """Tag rows with a range bucket ``_part`` of the first order column and sort.
 
-    Bucket bounds are approximate quantiles of the first order column,
-    computed once (``n - 1`` numbers reach the driver). The bucket is then a
-    pure function of the row, so every branch that reads this plan sees the
-    same buckets; Spark's own range partitioner samples with a seed that
-    differs per plan branch and cannot promise that. Buckets are hashed to
-    ``n`` partitions and sorted by (bucket, order) within each.
-    """
-    n = _partitions(df.sparkSession, partitions)
-    first = order[0]
-    first_col = F.col(first) if isinstance(first, str) else first
-    part = F.lit(0)
-    if n > 1:
-        qs = [(i + 1) / n for i in range(n - 1)]
-        found = df.agg(F.percentile_approx(first_col, qs, 10_000)).first()[0] or []
-        for b in sorted({b for b in found if b is not None}):
-            part = part + (first_col >= F.lit(b)).cast("int")
-    return (
-        df.withColumn("_part", part)
-        .repartition(n, "_part")
-        .sortWithinPartitions("_part", *order)
-    )
-
-
-def _exclusive_offsets(summary: DataFrame, value: str, out: str) -> DataFrame:
-    # One row per range partition, so this window is bounded by the
-    # partition count.
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    return summary.select("_part", F.coalesce(F.sum(value).over(w), F.lit(0)).alias(out))
-
-
-def number_rows(
-    df: DataFrame,
-    order: list[str | Column],
-    pos: str = "pos",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``pos``: 1-based position of each row in ``order``.
-
-    A running count over the range-sorted partitions (see
-    :func:`running_sum`). Ties in ``order`` are numbered in an unspecified
-    order, so callers pass an order that is unique. Works for any row
-    count: the driver only sees one small row per range partition.
-    """
-    ones = df.withColumn("_one", F.lit(1).cast("long"))
-    counted = running_sum(ones, order, "_one", pos, partitions)
-    return counted.withColumn(pos, F.col(pos).cast("int")).drop("_one")
-
-
-def _running(
-    df: DataFrame,
-    order: list[str | Column],
-    value: str,
-    out: str,
-    how: str,
-    partitions: int | None,
-) -> DataFrame:
-    tagged = _ordered(df, order, partitions)
-    agg = F.sum if how == "sum" else F.max
-    totals = tagged.groupBy("_part").agg(agg(value).alias("_t"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range partition, so this window is bounded by the
-    # partition count.
-    offsets = totals.select("_part", agg("_t").over(w).alias("_off"))
-    schema = T.StructType(list(tagged.schema.fields) + [T.StructField(out, T.LongType())])
-
-    def local_scan(batches):
-        # Rows arrive sorted by (bucket, order); the scan restarts per bucket.
-        carry_part, carry = None, None
-        for pdf in batches:
-            col = pdf[value].astype("float64")
-            groups = pdf["_part"]
-            if how == "sum":
-                run = col.fillna(0).groupby(groups, sort=False).cumsum()
-            else:
-                run = col.groupby(groups, sort=False).cummax()
-                run = run.groupby(groups, sort=False).ffill()
-            if carry is not None and len(pdf):
-                same = groups == carry_part
-                if how == "sum":
-                    run = run.where(~same, run + carry)
-                else:
-                    run = run.where(~same, run.fillna(carry).clip(lower=carry))
-            if len(pdf):
-                carry_part = groups.iloc[-1]
-                last = run[groups == carry_part].dropna()
-                carry = float(last.iloc[-1]) if len(last) else carry if (
-                    carry is not None and carry_part == groups.iloc[-1]) else None
-            pdf[out] = run.round().astype("Int64")
-            yield pdf
-
-    scanned = tagged.mapInPandas(local_scan, schema)
-    joined = scanned.join(F.broadcast(offsets), "_part", "left")
-    if how == "sum":
-        total = F.coalesce(F.col("_off"), F.lit(0)) + F.col(out)
-    else:
-        total = F.greatest(F.col("_off"), F.col(out))
-    return joined.withColumn(out, total.cast("long")).drop("_part", "_off")
-
-
-def running_sum(
-    df: DataFrame,
-    order: list[str | Column],
-    value: str,
-    out: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``out``: sum of integral ``value`` over all rows up to this one.
-
-    The partition-local scan runs in ``mapInPandas`` over the range-sorted
-    partitions, so the only shuffle is the range partitioning.
-    """
-    return _running(df, order, value, out, "sum", partitions)
+def before_range() -> Window:
+    """Over one row per range: the ranges before this one."""
+    return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _running(df: DataFrame, order: list[str | Column], value: str | Column, out: str, total, partitions: int | None) -> DataFrame:
+    ranges = in_ranges(df, order, partitions)
+    up_to = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = ranges.groupBy("_part").agg(total(value).alias("_total")).select(
+        "_part", total("_total").over(before_range()).alias("_before"))
+    # One row for each shuffle partition is small enough to broadcast.
+    return ranges.withColumn(out, total(value).over(up_to)).join(F.broadcast(earlier), "_part")
+
 
+def running_sum(df: DataFrame, order: list[str | Column], value: str | Column, out: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out``: sum of integral ``value`` over all rows up to this one."""
+    found = _running(df, order, value, out, F.sum, partitions)
+    return found.withColumn(
+        out, F.coalesce("_before", F.lit(0)) + F.coalesce(out, F.lit(0))).drop("_part", "_before")
 
-def running_max(
-    df: DataFrame,
-    order: list[str | Column],
-    value: str,
-    out: str,
-    partitions: int | None = None,
-) -> DataFrame:
+
+def running_max(df: DataFrame, order: list[str | Column], value: str | Column, out: str,
+                partitions: int | None = None) -> DataFrame:
     """Add ``out``: largest non-NULL ``value`` up to this row (NULL before any)."""
-    return _running(df, order, value, out, "max", partitions)
+    found = _running(df, order, value, out, F.max, partitions)
+    return found.withColumn(out, F.array_max(F.array("_before", out))).drop("_part", "_before")
+
+
+def number_rows(df: DataFrame, order: list[str | Column], pos: str = "pos",
+                partitions: int | None = None) -> DataFrame:
+    """Add ``pos``: 1-based position of each row in ``order``, of any types.
+
+    Ties are numbered in an unspecified order, so callers pass a unique one.
+    """
+    return running_sum(df, order, F.lit(1), pos, partitions).withColumn(pos, F.col(pos).cast("int"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.dedup import first_per_key, ip_history, page_table
-from loglens.operators.views import VIEW_NAMES, view
-from loglens.schema import IP_HISTORY_COLUMNS, LOG_KEY, VIEWS
+from loglens.operators.views import VIEW_NAMES, view, write_view
+from loglens.schema import IP_HISTORY_COLUMNS, LOG_KEY
 from loglens.sources.store import (
     batch_dir,
     new_folder,
@@ -81,9 +81,8 @@ def append_views(accepted: DataFrame, root: str, batch_id: int) -> DataFrame:
     spark = accepted.sparkSession
     out = None
     for name in VIEW_NAMES:
-        keys, _ = VIEWS[name]
-        write_batch(view(accepted, name), f"{root}/{name}", batch_id, sort_by=keys)
-        part = spark.read.parquet(batch_dir(f"{root}/{name}", batch_id)).withColumn("view", F.lit(name))
+        write_view(view(accepted, name), name, batch_dir(f"{root}/{name}", batch_id))
+        part = spark.read.parquet(batch_dir(f"{root}/{name}", batch_id)).drop("level").withColumn("view", F.lit(name))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
@@ -91,23 +90,24 @@ def append_views(accepted: DataFrame, root: str, batch_id: int) -> DataFrame:
 def compact(table: str, rows_per_file: int = 1_000_000) -> str:
     """Rewrite a batch-directory table into a new table of few, large files.
 
-    All rows go into one ``batch_id=<max>`` directory of a new table root,
-    range-partitioned and sorted on the log key so files cover disjoint key
-    ranges. Later loads of batches above that id see every stored key, so
-    first write wins keeps holding. Returns the new table path; the old one
-    is left in place for the caller to retire.
+    The rows of all batches but the newest go into the directory of the
+    second newest, range-partitioned and sorted on the log key so files cover
+    disjoint key ranges. The newest batch keeps a directory of its own, since
+    a stream may still replay it. Later loads see every stored key, so first
+    write wins keeps holding. Returns the new table path; the old one is left
+    in place for the caller to retire.
     """
     spark = _session()
     stored = read_stored(spark, table)
     if stored is None:
         raise FileNotFoundError(table)
-    top = stored.agg(F.max("batch_id")).first()[0]
-    rows = stored.count()
-    files = max(1, -(-rows // rows_per_file))
+    batches = [r.batch_id for r in stored.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(2).collect()]
     keys = [k for k in LOG_KEY if k in stored.columns] or stored.columns[:1]
     target = new_folder(spark, "compacted")
-    data = stored.drop("batch_id").repartitionByRange(files, *keys).sortWithinPartitions(*keys)
-    data.write.parquet(batch_dir(target, top))
+    for batch, part in zip(batches, (F.col("batch_id") == batches[0], F.col("batch_id") < batches[0]), strict=False):
+        rows = stored.filter(part).drop("batch_id")
+        files = max(1, -(-rows.count() // rows_per_file))
+        rows.repartitionByRange(files, *keys).sortWithinPartitions(*keys).write.parquet(batch_dir(target, batch))
     return target
 
 

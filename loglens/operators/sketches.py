@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.operators.scan import _ordered, running_sum
+from loglens.operators.scan import before_range, in_ranges, running_sum
+from loglens.sources.store import checkpointed
 
 LG_K = 18
 _DAY_MS = 86_400_000
@@ -38,25 +39,18 @@ def approx_distinct_ips(sketches: DataFrame) -> DataFrame:
 def running_distinct_ips(sketches: DataFrame, order: str = "batch_id", partitions: int | None = None) -> DataFrame:
     """Estimate after merging each sketch with all earlier ones, per ``order``.
 
-    Two-level scan: sketches are range-partitioned on ``order``; each range
-    partition's sketches are merged into one (a bounded table, one row per
-    partition), those are merged into exclusive prefixes, and each row's
-    estimate is that prefix merged with the partition-local running merge.
+    Two-level scan: the sketches of each order range are merged into one row,
+    those are merged into prefixes, and each prefix is the first row of its
+    range's window. Only estimates leave the window.
     """
-    tagged = _ordered(sketches.select(order, "sketch"), [order], partitions)
-    per_part = tagged.groupBy("_part").agg(F.hll_union_agg("sketch").alias("_ps"))
-    # One row per range partition: this window is bounded by the partition count.
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # An empty frame would give an empty sketch of a smaller size; use NULL.
-    prefix = F.when(F.count("_ps").over(earlier) > 0, F.hll_union_agg("_ps").over(earlier))
-    prefixes = per_part.select("_part", prefix.alias("_prefix"))
-    local = Window.partitionBy("_part").orderBy(order).rowsBetween(
+    ranges = in_ranges(sketches.select(order, "sketch"), [order], partitions)
+    merged = checkpointed(ranges.groupBy("_part").agg(F.hll_union_agg("sketch").alias("sketch")))
+    prefix = merged.select("_part", F.hll_union_agg("sketch").over(before_range()).alias("sketch"), F.row_number().over(Window.orderBy("_part")).alias("_n"))
+    first = prefix.filter("_n > 1").select(F.lit(None).cast(ranges.schema[order].dataType).alias(order), "sketch", "_part")
+    up_to = Window.partitionBy("_part").orderBy(F.col(order).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    run = tagged.withColumn("_run", F.hll_union_agg("sketch").over(local))
-    joined = run.join(prefixes, "_part", "left")
-    merged = F.when(F.col("_prefix").isNull(), F.col("_run")).otherwise(
-        F.hll_union("_prefix", "_run"))
-    return joined.select(order, F.hll_sketch_estimate(merged).cast("long").alias("approx_ips"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(up_to)).cast("long").alias("approx_ips")
+    return ranges.unionByName(first).select(order, estimate).filter(F.col(order).isNotNull())
 
 
 def exact_running_distinct_ips(records: DataFrame, order: str = "batch_id", ip: str = "ip") -> DataFrame:

@@ -27,9 +27,6 @@ from loglens.functions import derived_level
 from loglens.operators.scan import number_rows
 from loglens.schema import LOG_COLUMNS
 
-# Largest page list joined by broadcast; a longer list is joined by shuffle.
-BROADCAST_PAGE_LIMIT = 1_000_000
-
 
 def _uniform(row_id: Column, seed: int, salt: int, lo: int | Column, hi: int | Column) -> Column:
     """Integer uniform in [lo, hi] derived from (row id, seed, salt)."""
@@ -109,6 +106,5 @@ def synth_logs(
             "statuscode",
         )
     )
-    lookup = F.broadcast(numbered) if n_pages <= BROADCAST_PAGE_LIMIT else numbered
-    joined = drawn.join(lookup, "_entry")
+    joined = drawn.join(numbered, "_entry")
     return joined.select("file_no", "line_no", *LOG_COLUMNS)

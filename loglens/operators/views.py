@@ -62,17 +62,18 @@ def all_views(logs: DataFrame) -> DataFrame:
 def write_view(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> None:
     """Store a view laid out for its lookup key.
 
-    The level view is partitioned by level (few distinct values, so few
-    directories and partition pruning for ``loglevel = ...``). The other
+    The level view is partitioned by ``level``, a copy of loglevel (few
+    distinct values, so few directories to prune); a copy, because an empty
+    text would come back from a directory name as NULL. Rows of one level are
+    split by time over many tasks. The other
     views are range-partitioned and sorted on their key, so files and row
     groups cover disjoint key ranges and a key equality skips most of them.
     Never partition by visitor, page or millisecond: one directory per key.
     """
     keys, _ = VIEWS[name]
     if name == "logs_by_loglevel":
-        (df.repartition("loglevel").sortWithinPartitions(*keys)
-           .write.mode(mode).partitionBy("loglevel").parquet(path))
+        (df.withColumn("level", F.col("loglevel")).repartitionByRange("loglevel", "timestamp", "pageid", "visitorid")
+           .sortWithinPartitions("level", *keys).write.mode(mode).partitionBy("level").parquet(path))
         return
-    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
        .write.mode(mode).parquet(path))

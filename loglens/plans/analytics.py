@@ -147,7 +147,9 @@ def late_lines(lines: DataFrame, threshold_ms: int = _HOUR_MS) -> DataFrame:
         "file_name", "line_no", F.when(F.size(f) == 8, ts).alias("timestamp"),
         F.unix_micros("arrived_at").alias("_us"),
     ).filter(F.col("timestamp").isNotNull())
-    lateness = (F.floor(F.col("_us") / 1000).cast("long") - F.col("timestamp")).alias("lateness_ms")
+    # As a decimal, the smallest timestamps do not overflow; beyond BIGINT the largest value stands.
+    exact = F.floor(F.col("_us") / 1000).cast("decimal(20,0)") - F.col("timestamp").cast("decimal(20,0)")
+    lateness = F.least(exact, F.lit(2**63 - 1).cast("decimal(20,0)")).cast("long").alias("lateness_ms")
     late = checked.select("file_name", "line_no", "timestamp", lateness).filter(
         F.col("lateness_ms") > threshold_ms)
     return late.dropDuplicates(["file_name", "line_no"])
@@ -194,7 +196,7 @@ def generator_rule_audit(records: DataFrame) -> DataFrame:
 
     def near(i: int) -> Column:
         o = F.get(octets, i)
-        return (F.length(o) <= 18) & (F.abs(o.cast("long") - n) <= 5)
+        return F.coalesce(o.try_cast("long").between(n - 5, n + 5), F.lit(False))
 
     rules = [
         ("known_status", s.isNotNull(), ~s.isin(*KNOWN_STATUS_CODES)),
@@ -287,3 +289,12 @@ __all__ = [
     "top_visitors",
     "visitor_ip_summary",
 ]
+
+
+def error_rate_by_hour(logs: DataFrame) -> DataFrame:
+    """Share of ERROR rows per UTC hour of event time; hours without rows are absent."""
+    ts = F.col("timestamp")
+    hour = (ts - F.pmod(ts, F.lit(_HOUR_MS))).alias("hour_start")
+    per_hour = logs.select(hour, "loglevel").groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("loglevel") == "ERROR").alias("errors"))
+    return per_hour.withColumn("error_share", F.col("errors") / F.col("rows"))

@@ -22,11 +22,11 @@ from loglens.operators.sinks import (
     load_page_table,
 )
 from loglens.operators.trigger import growth_trigger as _growth_trigger
-from loglens.plans import analytics, report
+from loglens.plans import analytics, journeys, report
 from loglens.schema import LOG_COLUMNS, LOG_KEY, RECORD_SCHEMA
 from loglens.sources import tables
 from loglens.sources.landed import publish_text, read_published
-from loglens.sources.store import new_folder, read_stored, write_batch
+from loglens.sources.store import checkpointed, new_folder, read_stored, write_batch
 
 DELIVERY_ORDER = ["batch_id", "seq"]
 ARRIVAL_ORDER = ["arrived_at", "file_name", "line_no"]
@@ -69,7 +69,7 @@ def parse_logs(spark: SparkSession, folder: str) -> DataFrame:
     return parse.parse_logs(lines)
 
 
-def validate_logs(spark: SparkSession, folder: str, on_invalid: str = "drop") -> DataFrame:
+def validate_logs(spark: SparkSession, folder: str, on_invalid: str = "fail") -> DataFrame:
     """Valid typed records of landed lines; ``on_invalid='fail'`` raises on any bad line."""
     lines = parse.distinct_lines(_lines(spark, folder).select("file_name", "line_no", "value"))
     if on_invalid == "fail":
@@ -77,6 +77,11 @@ def validate_logs(spark: SparkSession, folder: str, on_invalid: str = "drop") ->
     return parse.validate_logs(lines, on_invalid=on_invalid)
 
 
+def valid_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid typed records of landed lines, without the invalid ones."""
+    return validate_logs(spark, folder, on_invalid="drop")
+
+
 def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected landed line with its first broken rule, stored as a table."""
     lines = _lines(spark, folder).select("file_name", "line_no", "value")
@@ -172,19 +177,17 @@ def maintain_views_batch(spark: SparkSession, folder: str, batch: int | None = N
                            "httpmethod", "httpversion", "statuscode")
 
 
-def compact_log_table(spark: SparkSession, folder: str, chunk: int = 1000) -> DataFrame:
+def compact_log_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the log table in small per-batch files, compact it, and return its rows.
 
     The small-file table holds each key's first record under the batch it
-    arrived in (batches grouped ``chunk`` at a time into directories). After
-    compaction a reload of every record adds nothing, showing that first
-    write wins still holds.
+    arrived in. After compaction a reload of every record adds nothing,
+    showing that first write wins still holds.
     """
     rec = _records(spark, folder)
     first = dedup.first_per_key(rec, LOG_KEY, DELIVERY_ORDER)
     table = new_folder(spark, "logs-small")
-    (first.withColumn("batch_id", F.floor(F.col("batch_id") / chunk).cast("long") * chunk)
-        .write.partitionBy("batch_id").parquet(table))
+    first.repartitionByRange("batch_id").write.partitionBy("batch_id").parquet(table)
     compacted = compact(table)
     top = read_stored(spark, compacted).agg(F.max("batch_id")).first()[0]
     again = load_log_table(rec, compacted, int(top) + 1)
@@ -193,16 +196,24 @@ def compact_log_table(spark: SparkSession, folder: str, chunk: int = 1000) -> Da
     return read_stored(spark, compacted, before=int(top) + 1).select(*LOG_COLUMNS)
 
 
-def batch_load_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every landed line into a new log table in one batch run."""
+def batch_load_log_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load every landed line into the log table under ``root`` in one batch run.
+
+    Without ``root`` a new table is made. The run takes the next free batch
+    id, so it never overwrites a batch of a stream or of an earlier run, and
+    loading the same files again adds nothing.
+    """
     lines = _lines(spark, folder)
-    root = new_folder(spark, "landed-load")
+    root = root or new_folder(spark, "landed-load")
+    stored = read_stored(spark, f"{root}/logs")
+    last = stored.agg(F.max("batch_id")).first()[0] if stored is not None else None
+    batch = 0 if last is None else last + 1
     checked = parse.with_reject_reason(lines)
     rejected = checked.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "value", "reason").dropDuplicates(["file_name", "line_no"])
-    rejected.write.parquet(f"{root}/quarantine")
+    write_batch(rejected, f"{root}/quarantine", batch)
     valid = checked.filter(F.col("reason").isNull()).select(*ARRIVAL_ORDER, *LOG_COLUMNS)
-    load_log_table(valid, f"{root}/logs", 0, order_by=ARRIVAL_ORDER)
+    load_log_table(valid, f"{root}/logs", batch, order_by=ARRIVAL_ORDER)
     return read_stored(spark, f"{root}/logs").select(*LOG_COLUMNS)
 
 
@@ -286,12 +297,35 @@ def first_page_audience(spark: SparkSession, folder: str) -> DataFrame:
 
 def stats_report(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-section report, written as a table and read back."""
-    rep = report.stats_report(_logs(spark, folder), _ips(spark, folder))
+    rep = report.stats_report(checkpointed(_logs(spark, folder)), checkpointed(_ips(spark, folder)))
     path = new_folder(spark, "stats_report")
     rep.write.parquet(path)
     return spark.read.parquet(path)
 
 
+# ---------------------------------------------------------------- visitor journeys
+
+
+def visitor_sessions(spark: SparkSession, folder: str, gap_ms: int = 1_800_000) -> DataFrame:
+    return journeys.visitor_sessions(_records(spark, folder), gap_ms)
+
+
+def page_transitions(spark: SparkSession, folder: str, gap_ms: int = 1_800_000) -> DataFrame:
+    return journeys.page_transitions(_records(spark, folder), gap_ms)
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.visitor_retention(_records(spark, folder))
+
+
+def linked_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.linked_visitors(_records(spark, folder))
+
+
+def error_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.error_rate_by_hour(_logs(spark, folder))
+
+
 # ---------------------------------------------------------------- analytics
 
 

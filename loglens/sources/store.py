@@ -35,6 +35,8 @@ def scratch_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="loglens-")
         _log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
