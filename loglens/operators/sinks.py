@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.dedup import first_per_key, ip_history, page_table
-from loglens.operators.views import VIEW_NAMES, view, write_view
+from loglens.operators.views import VIEW_NAMES, append_to_view, view
 from loglens.schema import IP_HISTORY_COLUMNS, LOG_KEY
 from loglens.sources.store import (
     batch_dir,
@@ -81,7 +81,7 @@ def append_views(accepted: DataFrame, root: str, batch_id: int) -> DataFrame:
     spark = accepted.sparkSession
     out = None
     for name in VIEW_NAMES:
-        write_view(view(accepted, name), name, batch_dir(f"{root}/{name}", batch_id))
+        append_to_view(view(accepted, name), name, batch_dir(f"{root}/{name}", batch_id))
         part = spark.read.parquet(batch_dir(f"{root}/{name}", batch_id)).drop("level").withColumn("view", F.lit(name))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out

@@ -177,17 +177,18 @@ def maintain_views_batch(spark: SparkSession, folder: str, batch: int | None = N
                            "httpmethod", "httpversion", "statuscode")
 
 
-def compact_log_table(spark: SparkSession, folder: str) -> DataFrame:
+def compact_log_table(spark: SparkSession, folder: str, slots: int = 900) -> DataFrame:
     """Store the log table in small per-batch files, compact it, and return its rows.
 
-    The small-file table holds each key's first record under the batch it
-    arrived in. After compaction a reload of every record adds nothing,
+    The small-file table is what hourly loads leave behind: each key's first
+    record, in one batch for every ``slots`` delivery slots of 4 seconds. After compaction a reload of every record adds nothing,
     showing that first write wins still holds.
     """
     rec = _records(spark, folder)
     first = dedup.first_per_key(rec, LOG_KEY, DELIVERY_ORDER)
     table = new_folder(spark, "logs-small")
-    first.repartitionByRange("batch_id").write.partitionBy("batch_id").parquet(table)
+    hourly = first.withColumn("batch_id", F.floor(F.col("batch_id") / slots).cast("long"))
+    hourly.repartitionByRange("batch_id").write.partitionBy("batch_id").parquet(table)
     compacted = compact(table)
     top = read_stored(spark, compacted).agg(F.max("batch_id")).first()[0]
     again = load_log_table(rec, compacted, int(top) + 1)
