@@ -54,6 +54,12 @@ def insert_if_absent(
         *[c for c in columns if c != "batch_id"])
 
 
+def without_erased(rows: DataFrame, erased: str) -> DataFrame:
+    """``rows`` without the visitors listed in the table ``erased``, if there is one."""
+    visitors = read_stored(rows.sparkSession, erased)
+    return rows if visitors is None else rows.join(visitors, "visitorid", "left_anti").select(rows.columns)
+
+
 def load_log_table(records: DataFrame, table: str, batch_id: int,
                    order_by: list[str] | None = None) -> DataFrame:
     """Load typed records into the log table (key timestamp, pageid, visitorid)."""
@@ -81,8 +87,10 @@ def append_views(accepted: DataFrame, root: str, batch_id: int) -> DataFrame:
     spark = accepted.sparkSession
     out = None
     for name in VIEW_NAMES:
-        append_to_view(view(accepted, name), name, batch_dir(f"{root}/{name}", batch_id))
-        part = spark.read.parquet(batch_dir(f"{root}/{name}", batch_id)).drop("level").withColumn("view", F.lit(name))
+        rows, path = view(accepted, name), batch_dir(f"{root}/{name}", batch_id)
+        append_to_view(rows, name, path)
+        # A batch without new rows leaves no file to take the columns from.
+        part = spark.read.schema(rows.schema).parquet(path).drop("level").withColumn("view", F.lit(name))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 

@@ -20,6 +20,7 @@ from loglens.operators.sinks import (
     load_ip_history,
     load_log_table,
     load_page_table,
+    without_erased,
 )
 from loglens.operators.trigger import growth_trigger as _growth_trigger
 from loglens.plans import analytics, journeys, report
@@ -27,6 +28,8 @@ from loglens.schema import LOG_COLUMNS, LOG_KEY, RECORD_SCHEMA
 from loglens.sources import tables
 from loglens.sources.landed import publish_text, read_published
 from loglens.sources.store import checkpointed, new_folder, read_stored, write_batch
+from loglens.streaming.erasure import erase_visitor as _erase_visitor
+from loglens.streaming.ingest import table_paths
 
 DELIVERY_ORDER = ["batch_id", "seq"]
 ARRIVAL_ORDER = ["arrived_at", "file_name", "line_no"]
@@ -214,10 +217,23 @@ def batch_load_log_files(spark: SparkSession, folder: str, root: str | None = No
         "file_name", "line_no", "value", "reason").dropDuplicates(["file_name", "line_no"])
     write_batch(rejected, f"{root}/quarantine", batch)
     valid = checked.filter(F.col("reason").isNull()).select(*ARRIVAL_ORDER, *LOG_COLUMNS)
+    valid = without_erased(valid, table_paths(root)["erased"])
     load_log_table(valid, f"{root}/logs", batch, order_by=ARRIVAL_ORDER)
     return read_stored(spark, f"{root}/logs").select(*LOG_COLUMNS)
 
 
+def erase_visitor(spark: SparkSession, folder: str, visitor: str = "Visitor-42") -> DataFrame:
+    """Load all records into the stored tables, erase one visitor from each and count the rows."""
+    rec = _records(spark, folder)
+    root = new_folder(spark, "ingest")
+    paths = table_paths(root)
+    accepted = load_log_table(rec, paths["logs"], 0)
+    load_page_table(rec, paths["pages"], 0)
+    load_ip_history(rec, paths["ips"], 0)
+    append_views(accepted, paths["views"], 0)
+    return _erase_visitor(spark, root, visitor)[1]
+
+
 # ---------------------------------------------------------------- views
 
 

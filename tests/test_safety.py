@@ -8,9 +8,9 @@ import pytest
 from loglens.operators import parse, scan
 from loglens.operators.sinks import compact, load_log_table
 from loglens.plans import jobs, journeys
-from loglens.schema import LOG_COLUMNS
+from loglens.schema import LOG_COLUMNS, RECORD_SCHEMA
 from loglens.sources.store import new_folder, read_stored
-from loglens.streaming import ingest
+from loglens.streaming import erasure, ingest
 
 GOOD = "1772330836385;Visitor-1;10.0.0.1;GET;/store/basket;HTTP/1.1;200;INFO"
 
@@ -69,3 +69,19 @@ def test_linked_visitors_and_sessions(spark):
     assert links == [("v1", "v1", 2, 2), ("v2", "v1", 2, 2), ("v3", "v3", 1, 1)]
     sessions = [tuple(r) for r in journeys.visitor_sessions(records, 9).collect() if r.visitorid == "v1"]
     assert sorted(sessions) == [("v1", 1, 0, 0, 1, 1), ("v1", 2, 10, 10, 1, 1)]
+
+
+def test_erased_visitor_stays_away(spark):
+    rows = [(k, 0, k // 3, "/a/b", f"v{k % 3}", f"10.0.0.{k}", "INFO" if k % 2 else None, "GET", "HTTP/1.1", 200) for k in range(12)]
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
+    root = new_folder(spark, "ingest")
+    ingest.ingest_records_batch(records, 0, root)
+    ingest.ingest_records_batch(records, 1, root)  # all keys are known
+    smaller, report = erasure.erase_visitor(spark, root, "v1")
+    counts = {r.table_name: tuple(r)[1:] for r in report.collect()}
+    assert counts.pop("logs_by_loglevel") == (6, 2, 4)
+    assert len(counts) == 5 and set(counts.values()) == {(12, 4, 8)}
+    ingest.ingest_records_batch(records, 0, smaller)
+    again, report = erasure.erase_visitor(spark, smaller, "v1")
+    assert all(r.rows_erased == 0 and r.rows_before == r.rows_left for r in report.collect())
+    assert {r.visitorid for r in ingest.stored_table(spark, again, "logs").collect()} == {"v0", "v2"}
