@@ -124,7 +124,7 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
     """The (rep, hub) pairs whose full shingle sets are similar enough."""
     own = docs.select(F.col("doc_id").alias("rep"), "text")
     hub = docs.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text"))
-    return pairs.join(own, "rep").join(hub, "hub").select("rep", "hub", "text", "hub_text").mapInArrow(
+    return pairs.hint("merge").join(own, "rep").join(hub, "hub").select("rep", "hub", "text", "hub_text").mapInArrow(
         lambda batches: _confirmed(batches, words, percent), "rep long, hub long"
     )
 
@@ -132,15 +132,21 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
 def _sketched(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch):
-            bits = coordinates(shingle_sets(rows.column("text"), words), SKETCH) & np.uint32(1)
-            packed = np.packbits(bits.astype(np.uint8), axis=0).T
-            yield pa.RecordBatch.from_arrays([rows.column("rep"), pa.array([x.tobytes() for x in packed])], ["rep", "sketch"])
+            sets = shingle_sets(rows.column("text"), words)
+            packed = np.packbits((coordinates(sets, SKETCH) & np.uint32(1)).astype(np.uint8), axis=0).T
+            columns = [rows.column("rep"), *(pa.array([x.tobytes() for x in part]) for part in (packed, signature_bands(sets)))]
+            yield pa.RecordBatch.from_arrays(columns, ["rep", "sketch", "bands"])
 
 
 def _likely(group: pa.Table, percent: int) -> pa.Table:
-    """Pairs of one or two blocks of a bucket whose one-bit sketches agree as similar sets' do."""
+    """Pairs of one or two blocks of a bucket whose one-bit sketches agree as similar sets' do.
+
+    A pair that also shares an earlier band is left to the bucket of that one.
+    """
     rep, component, n, block = (group.column(c).to_numpy() for c in ("rep", "component", "n", "block"))
     sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(rep), -1)
+    bands = np.frombuffer(b"".join(group.column("bands").to_pylist()), dtype=np.int64).reshape(len(rep), -1)
+    bands = bands[:, : group.column("band")[0].as_py()]
     alike = (1 + percent / 100) / 2
     most = len(SKETCH) * (1 - alike) + 4.5 * np.sqrt(len(SKETCH) * alike * (1 - alike))
     two = block.min() != block.max()
@@ -150,7 +156,9 @@ def _likely(group: pa.Table, percent: int) -> pa.Table:
         other &= 100 * np.minimum(n, n[k]) >= percent * np.maximum(n, n[k])
         other = np.flatnonzero(other)
         apart = np.bitwise_count(sketch[other] ^ sketch[k]).sum(axis=1, dtype=np.int64)
-        found += [(max(rep[k], x), min(rep[k], x)) for x in rep[other[apart <= most]]]
+        other = other[apart <= most]
+        other = other[~(bands[other] == bands[k]).any(axis=1)]
+        found += [(max(rep[k], x), min(rep[k], x)) for x in rep[other]]
     left, right = zip(*found, strict=True) if found else ((), ())
     return pa.table({"rep": pa.array(left, pa.int64()), "hub": pa.array(right, pa.int64())})
 
@@ -158,7 +166,7 @@ def _likely(group: pa.Table, percent: int) -> pa.Table:
 def _crowded_pairs(held: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Likely pairs in buckets with many members, held against each other in blocks."""
     texts = docs.join(held.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").select(F.col("doc_id").alias("rep"), "text")
-    sketches = texts.mapInArrow(lambda batches: _sketched(batches, words), "rep long, sketch binary")
+    sketches = texts.mapInArrow(lambda batches: _sketched(batches, words), "rep long, sketch binary, bands binary")
     blocks = F.ceil(F.col("in_bucket") / BLOCK).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     return (
@@ -193,7 +201,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     )
     shared = members.groupBy("band", "key").agg(F.count("*").alias("in_bucket")).filter("in_bucket > 1")
     buckets = checkpointed(members.join(shared, ["band", "key"]).drop("in_bucket"))
-    labels = _connected(docs, buckets, words, percent)
+    # Only texts that share a bucket are compared, so only they travel with the pairs.
+    candidates = buckets.select(F.col("rep").alias("doc_id")).distinct()
+    texts = checkpointed(docs.join(candidates.hint("merge"), "doc_id", "left_semi"))
+    labels = _connected(texts, buckets, words, percent)
     known = classes.select(*same_set, "rep").join(labels, F.col("rep") == F.col("node"), "left").select(
         *same_set, F.col("rep").alias("class_id"), F.coalesce("component", "rep").alias("component_id")
     )
