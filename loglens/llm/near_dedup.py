@@ -28,6 +28,7 @@ BANDS, ROWS = 32, 4
 HUB_ROUNDS = 2
 CROWD, BLOCK = 64, 4096
 SKETCH = range(1 << 12, (1 << 12) + 2048)
+FILTER_BITS = 1 << 25
 _CHUNK = 1 << 16
 _FACTORS = tuple(mix64(np.arange(11, 16, dtype=np.uint64)) | np.uint64(1))
 
@@ -106,6 +107,24 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
     )
 
 
+def _possible(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` has no value of ``wanted``, the first column of another table.
+
+    No row is shuffled for it. The bits of hashed values are broadcast as
+    FILTER_BITS / 64 rows at most, however many values there are; a fuller
+    table of bits lets more rows pass and never drops a wanted one.
+    """
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+    bits = (
+        wanted.select(slot(wanted.columns[0]).alias("slot"))
+        .groupBy(F.expr("slot div 64").alias("slots")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
+    )
+    return (
+        rows.withColumn("slot", slot(column)).join(F.broadcast(bits), F.expr("slot div 64 = slots"))
+        .filter(F.getbit("bits", F.expr("cast(slot % 64 as int)")) == 1).select(rows.columns)
+    )
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     hub_id, hub = None, None
     for batch in batches:
@@ -122,9 +141,10 @@ def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The (rep, hub) pairs whose full shingle sets are similar enough."""
-    own = docs.select(F.col("doc_id").alias("rep"), "text")
+    # Both sides rename both columns: so Spark sees one and the same shuffle of the texts and runs it once.
+    own = docs.select(F.col("doc_id").alias("rep"), F.col("text").alias("own_text"))
     hub = docs.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text"))
-    return pairs.hint("merge").join(own, "rep").join(hub, "hub").select("rep", "hub", "text", "hub_text").mapInArrow(
+    return pairs.hint("merge").join(own, "rep").join(hub, "hub").select("rep", "hub", F.col("own_text").alias("text"), "hub_text").mapInArrow(
         lambda batches: _confirmed(batches, words, percent), "rep long, hub long"
     )
 
@@ -199,11 +219,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     members = classes.select(
         "rep", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("band", "key")
     )
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("in_bucket")).filter("in_bucket > 1")
-    buckets = checkpointed(members.join(shared, ["band", "key"]).drop("in_bucket"))
+    # A key is a hash that its band went into, so it names the bucket alone.
+    shared = checkpointed(members.groupBy("key").agg(F.count("*").alias("in_bucket")).filter("in_bucket > 1").select("key"))
+    buckets = checkpointed(_possible(members, "key", shared).join(shared, "key").select("band", "key", "rep", "n"))
     # Only texts that share a bucket are compared, so only they travel with the pairs.
-    candidates = buckets.select(F.col("rep").alias("doc_id")).distinct()
-    texts = checkpointed(docs.join(candidates.hint("merge"), "doc_id", "left_semi"))
+    candidates = checkpointed(buckets.select(F.col("rep").alias("doc_id")).distinct())
+    texts = checkpointed(_possible(docs, "doc_id", candidates).join(candidates.hint("merge"), "doc_id", "left_semi"))
     labels = _connected(texts, buckets, words, percent)
     known = classes.select(*same_set, "rep").join(labels, F.col("rep") == F.col("node"), "left").select(
         *same_set, F.col("rep").alias("class_id"), F.coalesce("component", "rep").alias("component_id")
