@@ -224,7 +224,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     buckets = checkpointed(_possible(members, "key", shared).join(shared, "key").select("band", "key", "rep", "n"))
     # Only texts that share a bucket are compared, so only they travel with the pairs.
     candidates = checkpointed(buckets.select(F.col("rep").alias("doc_id")).distinct())
-    texts = checkpointed(_possible(docs, "doc_id", candidates).join(candidates.hint("merge"), "doc_id", "left_semi"))
+    # Not a semi join: Spark would move that before the filter, and all texts would be shuffled.
+    texts = checkpointed(_possible(docs, "doc_id", candidates).join(candidates.hint("merge"), "doc_id"))
     labels = _connected(texts, buckets, words, percent)
     known = classes.select(*same_set, "rep").join(labels, F.col("rep") == F.col("node"), "left").select(
         *same_set, F.col("rep").alias("class_id"), F.coalesce("component", "rep").alias("component_id")
