@@ -22,7 +22,6 @@ from loglens.llm.words import text_slices
 
 PIECE = 2048
 REMEMBERED = 400_000
-MARK = "`"
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -101,7 +100,6 @@ class Words:
         self.tokenizer = tokenizer
         self.ids: dict[bytes, str] = {}
         self.plain: dict[bytes, str] = {}
-        self.mark = tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def learn(self, words: list[bytes]) -> None:
         """Make sure that the ids and the decoded text of all these words are known."""
@@ -109,26 +107,12 @@ class Words:
         if len(self.ids) + len(new) > REMEMBERED:
             self.ids, self.plain = {}, {}
             new = list(dict.fromkeys(words))
-        apart = [w for w in new if len(w) > PIECE or MARK.encode() in w or len(self.mark) != 1]
-        ids = [encode_run(self.tokenizer, w.decode()) for w in apart]
-        if len(apart) < len(new):
-            alone = set(apart)
-            together = [w for w in new if w not in alone]
-            ids += self._encode_together(together)
-            apart += together
-        self.ids.update(zip(apart, (" ".join(map(str, i)) for i in ids), strict=True))
-        self.plain.update(zip(apart, self.tokenizer.decode_batch(ids, skip_special_tokens=False), strict=True))
-
-    def _encode_together(self, words: list[bytes]) -> list[list[int]]:
-        """One call for many words, told apart by a mark that none of them holds."""
-        between, out = f" {MARK} ".encode(), []
-        texts = [between.join(words[at: at + 1000]).decode() for at in range(0, len(words), 1000)]
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            ids, start = found.ids, 0
-            for end in [*np.flatnonzero(np.array(ids) == self.mark[0]).tolist(), len(ids)]:
-                out.append(ids[start:end])
-                start = end + 1
-        return out
+        long = [w for w in new if len(w) > PIECE]
+        short = [w for w in new if len(w) <= PIECE]
+        ids = [encode_run(self.tokenizer, w.decode()) for w in long]
+        ids += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)]
+        self.ids.update(zip(long + short, (" ".join(map(str, i)) for i in ids), strict=True))
+        self.plain.update(zip(long + short, self.tokenizer.decode_batch(ids, skip_special_tokens=False), strict=True))
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], definition: str, with_ids: bool) -> Iterator[pa.RecordBatch]:
