@@ -26,6 +26,39 @@ PATTERNS = {
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}" + _END,
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,64})(?![A-Za-z0-9])",
 }
+#: Length of account numbers by country; others may have any length.
+LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+#: How cards are printed. One row of digits in ten passes the check, so other groupings count only as a whole.
+PRINTED = r"^(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3})$"
+_LENGTH = {country: n for n, countries in LENGTHS.items() for country in countries.split()}
+
+
+def _either() -> str:
+    """One pattern for all kinds; {valid} stands for the cards and accounts of a line that pass their check, {odd} for cards in unusual groups.
+
+    No other value runs into one of the former. Numbers printed like an account or
+    a card that fail the check are matched too, so no part of them counts as
+    a phone number.
+    """
+    valid = r"(?:{valid})(?!\w)"
+    gap = f"(?! {valid})"
+    group = f"(?:{gap} ?[A-Z0-9]{{4}})"
+    accounts = [
+        rf"(?:{countries.replace(' ', '|')})\d{{2}}{group}{{{n // 4 - 1}}}" + (f"{gap} ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+        for n, countries in LENGTHS.items()
+    ]
+    kinds = {
+        **PATTERNS,
+        "account": _ALONE + f"(?:{valid}|(?:{'|'.join(accounts)}){_END}|[A-Z]{{2}}\\d{{2}}{group}{{2,7}}{_END})",
+        "card": _ALONE + rf"(?:(?:{{odd}})(?!\w)|\d{{4}}(?:{gap}[ -]\d{{4}}){{2}}{gap}[ -]\d{{1,4}}(?!\w))",
+        "phone": PATTERNS["phone"].replace("[ .-]", gap + "[ .-]").replace(gap + "[ .-]?", f"(?:{gap}[ .-])?"),
+    }
+    return r"(?<!\w)(?=[\w.%+(-])(?:" + "|".join(kinds.values()) + ")"
 
 
 def _permuted(symbols: Column, key: str) -> Column:
@@ -159,25 +192,74 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
+NEVER = "(?!)"
+
+
+def _valid_start(value: Column) -> Column:
+    """The longest part of a row of groups, from its first group on, that is a valid card or account; NULL if none is."""
+    groups = F.split(value, "(?=[ -])")
+    parts = F.transform(F.sequence(F.size(groups), F.lit(1)), lambda n: F.array_join(F.slice(groups, F.lit(1), n), ""))
+    lengths = F.create_map(*(F.lit(x) for pair in _LENGTH.items() for x in pair))
+
+    def valid(part: Column) -> Column:
+        plain = F.regexp_replace(part, "[ -]", "")
+        size = F.length(plain)
+        account = (size == F.coalesce(F.try_element_at(lengths, F.substring(plain, 1, 2)), size)) & (size >= 12)
+        return F.when(part.rlike("^[A-Z]"), account & (_account_rest(part) == 1)).otherwise((part.rlike(PRINTED) | (part == value)) & (size >= 13) & (_luhn(plain, 1) % 10 == 0))
+
+    return F.get(F.filter(parts, valid), F.lit(0))
+
+
+def _replaced(lines: Column, key: str) -> Column:
+    """Each line with its values replaced, and how many were. No value goes beyond a line."""
+    either, numbers = _either(), f"{_ALONE}(?=({PATTERNS['account']}|{PATTERNS['card']}))"
+
+    def checked(line: Column) -> Column:
+        starts = F.transform(F.regexp_extract_all(line, F.lit(numbers), F.lit(1)), _valid_start)
+        return F.struct(line.alias("line"), F.filter(starts, lambda v: v.isNotNull()).alias("valid"))
+
+    def any_of(values: Column) -> Column:
+        # In falling order, a value comes before those that it begins with.
+        return F.when(F.size(values) > 0, F.array_join(F.sort_array(F.array_distinct(values), asc=False), "|")).otherwise(NEVER)
+
+    def pattern(x: Column) -> Column:
+        printed = lambda v: v.rlike("^[A-Z]") | v.rlike(PRINTED)
+        odd = F.replace(any_of(F.filter(x["valid"], lambda v: ~printed(v))), F.lit(" "), F.lit("(?! (?:{valid})(?!\\w)) "))
+        own = F.replace(F.replace(F.lit(either), F.lit("{odd}"), odd), F.lit("{valid}"), any_of(F.filter(x["valid"], printed)))
+        plain = F.lit(either.replace("{odd}", NEVER).replace("{valid}", NEVER))
+        return F.struct(x["line"].alias("line"), F.when(F.size(x["valid"]) > 0, own).when(x["line"].rlike("[0-9@]"), plain).alias("either"))
+
+    def values(x: Column) -> Column:
+        found = F.regexp_extract_all(x["line"], F.concat(F.lit("("), x["either"], F.lit(")")), F.lit(1))
+        return F.struct(x["line"].alias("line"), x["either"].alias("either"), found.alias("found"))
+
+    def renamed(x: Column) -> Column:
+        return F.struct(x["line"].alias("line"), x["either"].alias("either"), x["found"].alias("found"), F.transform(x["found"], lambda v: pseudonym(v, key)).alias("new"))
+
+    def joined(x: Column) -> Column:
+        pieces = F.split(x["line"], x["either"], -1)
+        line = F.array_join(F.flatten(F.zip_with(pieces, x["new"], lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+        changed = F.size(F.filter(F.zip_with(x["found"], x["new"], lambda a, b: a != b), lambda c: c))
+        some = F.size(x["found"]) > 0
+        return F.struct(F.when(some, line).otherwise(x["line"]).alias("line"), F.when(some, changed).otherwise(0).alias("n"))
+
+    for step in (checked, pattern, values, renamed, joined):
+        lines = F.transform(lines, step)
+    return lines
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and ``n_replaced``.
 
     Covers e-mail addresses (the part before the @), real dates, IPv4
     addresses, account numbers and cards with valid check digits, social
-    security and phone numbers, and access keys. NULL and empty texts stay as
+    security and phone numbers, and access keys. A card or account is found
+    beside other numbers too. NULL and empty texts stay as
     they are. Other columns are kept, whatever their names, but for an old
     ``n_replaced``. Repeated rows and ties are treated alike.
     """
-    either = r"(?<!\w)(?=[\w.%+(-])(?:" + "|".join(PATTERNS.values()) + ")"
-    found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(f"({either})"), F.lit(1)))
-    row = docs.select(F.struct("*").alias("row"), found.alias("found"))
-    new = F.transform("found", lambda v: pseudonym(v, key))
-    with_new = row.withColumn("new", F.when(F.size("found") > 0, new))
-    pieces = F.split("row.text", either, -1)
-    text = F.when(
-        F.col("new").isNotNull(),
-        F.array_join(F.flatten(F.zip_with(pieces, "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), ""),
-    ).otherwise(F.col("row.text"))
-    changed = F.coalesce(F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda x: x)), F.lit(0))
+    row = docs.select(F.struct("*").alias("row"), _replaced(F.split("text", "\n", -1), key).alias("lines"))
+    text = F.array_join(F.transform("lines", lambda x: x["line"]), "\n")
+    changed = F.coalesce(F.aggregate("lines", F.lit(0), lambda n, x: n + x["n"]), F.lit(0))
     names = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_replaced"]
-    return with_new.select(*names, F.when(F.col("new").isNull(), 0).otherwise(changed).alias("n_replaced"))
+    return row.select(*names, changed.alias("n_replaced"))
