@@ -3,7 +3,8 @@
 Words that occur once in both the notice and the stretch of text are anchors.
 The longest run of anchors in the same order in both holds; the gaps between
 them are aligned in the same way. Coverage is the share of the notice's words
-that got a partner.
+that got a partner. Words that name a licence or its version must all have one, and
+of similar notices the one with the fewest words left over holds.
 """
 
 from __future__ import annotations
@@ -18,8 +19,44 @@ from pyspark.sql import DataFrame
 
 from loglens.llm.words import text_slices
 
-#: Short notices of common public licences, by SPDX name.
+_GNU = (
+    ("GPL-2.0", "program", "GNU General Public License", "2"), ("GPL-3.0", "program", "GNU General Public License", "3"),
+    ("LGPL-2.0", "library", "GNU Library General Public License", "2"), ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "library", "GNU Lesser General Public License", "3"), ("AGPL-3.0", "program", "GNU Affero General Public License", "3"),
+)
+_CC = {"": "", "-SA": "-ShareAlike", "-NC": "-NonCommercial", "-ND": "-NoDerivatives", "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. "
+)
+_NO_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission. "
+)
+_BSD_END = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED "
+    "TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR "
+    "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+    "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS "
+    "SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+#: Notices of common public licences, by SPDX name; without a version where the notice states none.
 NOTICES = (
+    *((name, f"This {what} is free software: you can redistribute it and/or modify it under the terms of the {title} as published by the Free "
+       f"Software Foundation, either version {v} of the License, or (at your option) any later version.") for name, what, title, v in _GNU),
+    *((name, f"This work is licensed under the {title}, version {v}.") for name, _, title, v in _GNU if name != "GPL-3.0"),
+    ("LGPL", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License"),
+    ("BSD-2-Clause", _BSD + _BSD_END),
+    ("BSD-3-Clause", _BSD + _NO_NAMES + _BSD_END),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    *((f"CC-BY{k}-4.0", f"Licensed under CC BY{k} 4.0.") for k in _CC if k != "-NC"),
+    *((f"CC-BY{k}-4.0", f"This work is licensed under a Creative Commons Attribution{title} 4.0 International License.") for k, title in _CC.items() if k),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("MIT", "Released under the MIT License."),
@@ -32,7 +69,11 @@ NOTICES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("All-Rights-Reserved", "All rights reserved."),
 )
+#: Words that tell licences apart.
+NAMING = frozenset("mit apache mozilla gnu lesser affero creative cc nc sa nd noncommercial sharealike noderivatives 1 2 3 4".split())
 _WORD = re.compile(r"\w+")
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)", re.IGNORECASE)
+_NAME = re.compile(r"(?<![\w.+-])(?:WITH\s+[\w.+-]+|AND\b|OR\b|(\w[\w.+-]*))", re.IGNORECASE)
 Pairs = list[tuple[int, int]]
 
 
@@ -71,11 +112,24 @@ def align(a: list[str], b: list[str]) -> Pairs:
     return sorted(out)
 
 
+def identifiers(text: str) -> Iterator[tuple[str, int, int]]:
+    """Licences named in SPDX lines, each with its first and last word."""
+    done = words = 0
+    for line in _SPDX.finditer(text):
+        for name in _NAME.finditer(text, *line.span(1)):
+            if name[1]:
+                words += len(_WORD.findall(text[done: name.start()].lower()))
+                done = name.start()
+                yield name[1].rstrip(".-"), words, words + len(_WORD.findall(name[1])) - 1
+
+
 def scan_text(text: str, notices: list[tuple[str, list[str]]], coverage: float) -> list[tuple[str, float, int, int]]:
     """(licence, coverage, first word, last word) of each notice in the text, the fullest where they overlap."""
     words = _WORD.findall(text.lower())
-    seen, found = set(words), []
+    seen = set(words)
+    found = [(len(words) + 1, name, 1.0, first, last) for name, first, last in identifiers(text)]
     for name, notice in notices:
+        naming = {k for k, w in enumerate(notice) if w in NAMING}
         # A word that the text lacks gets no partner.
         if sum(w in seen for w in notice) < coverage * len(notice):
             continue
@@ -89,9 +143,9 @@ def scan_text(text: str, notices: list[tuple[str, list[str]]], coverage: float)
                 continue
             start = max(done + 1, at - 2 * len(notice))
             pairs = align(words[start: at + 2 * len(notice)], notice)
-            if pairs and len(pairs) >= coverage * len(notice) and pairs[-1][0] - pairs[0][0] < 2 * len(notice):
+            if pairs and len(pairs) >= coverage * len(notice) and pairs[-1][0] - pairs[0][0] < 2 * len(notice) and naming <= {k for _, k in pairs}:
                 first, last = start + pairs[0][0], start + pairs[-1][0]
-                found.append((len(pairs), name, len(pairs) / len(notice), first, last))
+                found.append((2 * len(pairs) - len(notice), name, len(pairs) / len(notice), first, last))
                 done = last
     best: list[tuple] = []
     for hit in sorted(found, key=lambda h: (-h[0], h[3], h[1])):
@@ -105,7 +159,8 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
 
     Words are counted from 0. NULL and empty texts have no notices. Repeated
     rows repeat their results; where notices overlap, the one with more
-    aligned words wins, on a tie the earlier. Other columns are ignored.
+    aligned words, less those left over, wins, on a tie the earlier. SPDX
+    lines count as notices of the licences they name. Other columns are ignored.
     """
     parts = [(name, _WORD.findall(text.lower())) for name, text in notices]
 
