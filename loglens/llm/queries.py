@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.bpe import encode_documents
+from loglens.llm.collocations import collocations
 from loglens.llm.compression import compression_rules
 from loglens.llm.context_mixing import text_log_probabilities
 from loglens.llm.decontamination import contaminated
+from loglens.llm.filter_audit import filter_interactions
 from loglens.llm.license_scan import license_notices
 from loglens.llm.line_dedup import drop_repeated_lines
 from loglens.llm.near_dedup import near_duplicates
 from loglens.llm.pseudonyms import pseudonymize
 from loglens.llm.rule_ensemble import quality_scores
 from loglens.llm.samples import fold
+from loglens.llm.source_mixing import mix_sources, words_taken
 from loglens.llm.toxicity import toxicity_scores
 from loglens.sources.tables import read_table
 
@@ -84,3 +87,18 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def compression_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of each document and whether its compression ratio is that of prose."""
     return compression_rules(read_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document."""
+    return words_taken(mix_sources(read_table(spark, folder, "documents")))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words of each language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, for every order of them."""
+    return filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
