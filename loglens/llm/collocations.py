@@ -4,8 +4,11 @@ Each task counts phrases in a trie of word ids: the first word leads to a
 hash container of what follows it, and a container that grows too large bursts
 into one for each second word. When the trie is full, its largest subtrees are
 written out whole as sorted runs of (phrase, count), which Spark shuffles by
-phrase prefix and merges. Memory is bounded whatever the texts hold, and no
-phrase is left out before all of its counts have met.
+phrase prefix and merges. Memory is bounded whatever the texts hold.
+
+Words and pairs are counted first. A triple can only be frequent if both of
+its pairs are, so triples are then counted where a table of bits of fixed size
+has both pairs. A full table lets more triples through; it never drops one.
 """
 
 from __future__ import annotations
@@ -15,9 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from loglens.llm.words import mix64
 from loglens.sources.store import checkpointed
 
 #: Everything that ends a piece of text becomes a full stop; tabs become spaces.
@@ -26,6 +32,8 @@ SLICE = 1 << 20
 ID_BITS = 21
 #: Entries kept in a task, entries at which a container bursts, and words remembered.
 ENTRIES, BURST, WORDS = 600_000, 4096, 300_000
+RUN_ROWS = 100_000
+PAIR_BITS = 1 << 27
 
 
 def _slices(text: bytes) -> Iterator[bytes]:
@@ -48,14 +56,21 @@ class WordIds(dict):
 
     def __init__(self) -> None:
         super().__init__({b".": 0})
-        self.words = [b""]
+        self.words, self.hashes = [b""], [0]
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.words)
         self.words.append(word)
+        self.hashes.append(xxh64_intdigest(word))
         return number
 
 
+def pair_bits(lang: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The bit of each pair of words in a language, all given by their hashes."""
+    both = first * np.uint64(0x9E3779B97F4A7C15) + second + lang
+    return mix64(both) & np.uint64(PAIR_BITS - 1)
+
+
 class PhraseTrie:
     """Counts of phrases of up to three words in one language, by first word."""
 
@@ -67,84 +82,62 @@ class PhraseTrie:
         """Count phrases given as first word and the next two packed in one number; 0 stands for a border."""
         order = np.argsort(first, kind="stable")
         first, rest = first[order], rest[order]
-        starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
-        for word, a, b in zip(first[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(first)], strict=True):
-            self._count(word, rest[a:b])
-
-    def _count(self, word: int, rest: np.ndarray) -> None:
-        node = self.nodes.get(word)
-        if node is None:
-            node = self.nodes[word] = Counter()
-        if isinstance(node, Counter):
-            node.update(rest.tolist())
-            self.sizes[word] = len(node)
-            if len(node) > BURST:
-                self.nodes[word] = inner = {}
-                for key, n in node.items():
-                    inner.setdefault(key >> ID_BITS, Counter())[key] = n
-            return
-        rest = np.sort(rest)
-        second = rest >> ID_BITS
-        starts = np.flatnonzero(np.append(True, second[1:] != second[:-1]))
-        for key, a, b in zip(second[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(rest)], strict=True):
-            inner = node.setdefault(key, Counter())
-            before = len(inner)
-            inner.update(rest[a:b].tolist())
-            self.sizes[word] += len(inner) - before
-
-    def spill(self, left: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-        """Take out whole subtrees, largest first, until ``left`` entries remain: first word and its sorted counts."""
+        starts = np.flatnonzero(np.append(True, first[1:] != first[:-1])).tolist()
+        rest = rest.tolist()
+        for word, a, b in zip(first[starts].tolist(), starts, [*starts[1:], len(rest)], strict=True):
+            node = self.nodes.get(word)
+            if node is None:
+                node = self.nodes[word] = Counter()
+            if isinstance(node, Counter):
+                node.update(rest[a:b])
+                self.sizes[word] = len(node)
+                if len(node) > BURST:
+                    self.nodes[word] = self._burst(node)
+            else:
+                for key in rest[a:b]:
+                    inner = node.setdefault(key >> ID_BITS, Counter())
+                    self.sizes[word] += key not in inner
+                    inner[key] += 1
+
+    @staticmethod
+    def _burst(node: Counter) -> dict[int, Counter]:
+        inner: dict[int, Counter] = {}
+        for key, n in node.items():
+            inner.setdefault(key >> ID_BITS, Counter())[key] = n
+        return inner
+
+    def spill(self, left: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Take out whole subtrees, largest first, until ``left`` entries remain: a sorted run of first word, rest and count."""
+        words, sizes, rest, counts = [], [], [], []
         total = self.sizes.total()
         for word, size in self.sizes.most_common():
             if total <= left:
-                return
+                break
             node = self.nodes.pop(word)
             del self.sizes[word]
             total -= size
-            parts = [node] if isinstance(node, Counter) else [node[key] for key in sorted(node)]
-            yield word, [entry for part in parts for entry in sorted(part.items())]
+            words.append(word)
+            sizes.append(size)
+            for part in [node] if isinstance(node, Counter) else node.values():
+                rest.extend(part.keys())
+                counts.extend(part.values())
+        first, rest, counts = np.repeat(np.array(words, np.int64), sizes), np.array(rest, np.int64), np.array(counts, np.int64)
+        order = np.lexsort((rest, first))
+        return first[order], rest[order], counts[order]
 
 
-RUNS = pa.schema([("lang", pa.string()), ("w1", pa.binary()), ("w2", pa.binary()), ("w3", pa.binary()), ("n", pa.int64())])
+RUN = "lang string, w1 binary, w2 binary, w3 binary, n long"
 
 
-def _runs(lang: str, trie: PhraseTrie, words: list[bytes], left: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of the subtrees that ``trie`` gives up.
+class PhraseCounter:
+    """Tries of all languages in a task, and the words still to be counted.
 
-    There is a row for each phrase of one, two and three words, and one
-    without any word for the number of all words.
+    Without ``pairs``, words and pairs are counted. With it, a table of bits,
+    those triples are counted of which it has both pairs.
     """
-    rows: list[tuple[int, int, int, int]] = []
-
-    def batch() -> pa.RecordBatch:
-        table = np.array(rows, dtype=np.int64)
-        used, at = np.unique(table[:, :3], return_inverse=True)
-        names = pa.array([words[i] if i else None for i in used.tolist()], pa.binary())
-        columns = [names.take(pa.array(at.reshape(-1, 3)[:, k])) for k in range(3)]
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), *columns, pa.array(table[:, 3])], schema=RUNS)
-
-    total, low = 0, (1 << ID_BITS) - 1
-    for word, entries in trie.spill(left):
-        pairs: Counter = Counter()
-        for key, n in entries:
-            pairs[key >> ID_BITS] += n
-            if key & low:
-                rows.append((word, key >> ID_BITS, key & low, n))
-        rows.extend((word, second, 0, n) for second, n in pairs.items() if second)
-        rows.append((word, 0, 0, pairs.total()))
-        total += pairs.total()
-        if len(rows) > 100_000:
-            yield batch()
-            rows.clear()
-    if total:
-        rows.append((0, 0, 0, total))
-        yield batch()
 
-
-class PhraseCounter:
-    """Tries of all languages in a task, and the words still to be counted."""
-
-    def __init__(self) -> None:
+    def __init__(self, pairs: np.ndarray | None = None) -> None:
+        self.pairs = pairs
         self.tries: dict[str, PhraseTrie] = {}
         self.waiting: dict[str, list[int]] = {}
         self.ids = WordIds()
@@ -161,9 +154,13 @@ class PhraseCounter:
 
     def count(self, unfinished: list[int] | None = None) -> Iterator[pa.RecordBatch]:
         """Count the waiting words, then spill if the tries or the word numbers have grown too large."""
+        hashes = np.array(self.ids.hashes, np.uint64) if self.pairs is not None else None
         for lang, own in self.waiting.items():
             n = max(0, len(own) - 2) if own is unfinished else len(own)
-            self._take(self.tries.setdefault(lang, PhraseTrie()), own, n)
+            first, second, third = self._phrases(lang, np.array([*own, 0, 0], np.int64), n, hashes)
+            if len(first):
+                self.tries.setdefault(lang, PhraseTrie()).add(first, (second << ID_BITS) | third)
+            del own[:n]
         if len(self.ids) > WORDS:
             yield from self.spill(0)
             kept = [self.ids.words[i] or b"." for i in unfinished or ()]
@@ -173,40 +170,86 @@ class PhraseCounter:
         elif sum(t.sizes.total() for t in self.tries.values()) > ENTRIES:
             yield from self.spill(2)
 
-    @staticmethod
-    def _take(trie: PhraseTrie, own: list[int], n: int) -> None:
-        """Count the phrases that start at the first ``n`` of these words, and drop those words."""
-        at = np.array([*own, 0, 0], dtype=np.int64)
-        first, second, third = at[:n], at[1: n + 1], at[2: n + 2]
-        word = first > 0
-        if word.any():
-            trie.add(first[word], ((second << ID_BITS) | np.where(second == 0, 0, third))[word])
-        del own[:n]
+    def _phrases(self, lang: str, at: np.ndarray, n: int, hashes: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """The phrases to count that start at the first ``n`` of the words ``at``."""
+        if hashes is None:
+            first, second = at[:n], at[1: n + 1]
+            word = first > 0
+            return first[word], second[word], np.int64(0)
+        whole = np.flatnonzero((at[:n] > 0) & (at[1: n + 1] > 0) & (at[2: n + 2] > 0))
+        lang_hash = np.array([xxh64_intdigest(lang.encode())], np.uint64)
+        for k in (0, 1):
+            bit = pair_bits(lang_hash, hashes[at[whole + k]], hashes[at[whole + k + 1]])
+            whole = whole[(self.pairs[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+        return at[whole], at[whole + 1], at[whole + 2]
 
     def spill(self, part: int) -> Iterator[pa.RecordBatch]:
-        """Give up all entries, or leave one ``part``-th of them."""
+        """Give up all entries, or leave one ``part``-th of them, as sorted runs of phrases.
+
+        Of words and pairs, each word has a row of its own, and one row
+        without any word has the number of all.
+        """
+        names = pa.array([None, *self.ids.words[1:]], pa.binary())
         for lang, trie in self.tries.items():
-            yield from _runs(lang, trie, self.ids.words, trie.sizes.total() // part if part else 0)
+            first, rest, counts = trie.spill(trie.sizes.total() // part if part else 0)
+            if not len(first):
+                continue
+            second, third = rest >> ID_BITS, rest & ((1 << ID_BITS) - 1)
+            if self.pairs is None:
+                starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
+                words, sums, pair = first[starts], np.add.reduceat(counts, starts), second > 0
+                none = np.zeros(len(words) + 1, np.int64)
+                first, second = np.concatenate((first[pair], words, [0])), np.concatenate((second[pair], none))
+                third, counts = np.zeros(len(first), np.int64), np.concatenate((counts[pair], sums, [sums.sum()]))
+            for k in range(0, len(first), RUN_ROWS):
+                columns = [names.take(pa.array(column[k: k + RUN_ROWS])) for column in (first, second, third)]
+                n = pa.array(counts[k: k + RUN_ROWS])
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), *columns, n], ["lang", "w1", "w2", "w3", "n"])
+
+
+def _merged_runs(docs: DataFrame, pairs: Broadcast | None, min_count: int) -> DataFrame:
+    """(lang, phrase, size, n) of the phrases seen ``min_count`` times or more, of one and two words or, with ``pairs``, of three."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = PhraseCounter(pairs and pairs.value)
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                yield from counter.read(lang, text.as_py() or b"")
+            yield from counter.count()
+        yield from counter.spill(0)
+
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
+    # Runs of one prefix meet in one partition; a frequent first word is spread by the second.
+    merged = texts.mapInArrow(runs, RUN).repartition("lang", "w1", "w2").groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
+    words = F.filter(F.array("w1", "w2", "w3"), lambda w: w.isNotNull())
+    return checkpointed(merged.filter(F.col("n") >= min_count).select(
+        "lang", F.array_join(F.transform(words, lambda w: w.cast("string")), " ").alias("phrase"), F.size(words).alias("size"), "n"))
 
 
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counter = PhraseCounter()
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            yield from counter.read(lang, text.as_py() or b"")
-        yield from counter.count()
-    yield from counter.spill(0)
+def _pair_table(seen: DataFrame) -> np.ndarray:
+    """Bits of all pairs in ``seen``; its size is fixed, whatever their number."""
 
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [(lang, *phrase.split(" ")) for lang, phrase in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+            hashes = np.array([[xxh64_intdigest(w.encode()) for w in pair] for pair in pairs], np.uint64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([pa.array(pair_bits(*hashes.T).astype(np.int64))], ["bit"])
 
-def phrase_counts(docs: DataFrame) -> DataFrame:
-    """(lang, w1, w2, w3, n): occurrences of every phrase of one to three words; missing words are NULL.
+    bits = seen.filter("size = 2").select("lang", "phrase").mapInArrow(blocks, "bit long")
+    found = bits.groupBy(F.expr("bit div 32").alias("block")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")).toArrow()
+    table = np.zeros(PAIR_BITS // 32, np.uint32)
+    table[found["block"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
+    return table.view(np.uint8)
 
-    The row without any word counts all words of the language.
+
+def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
+    """(lang, phrase, size, n): phrases of one to three words seen ``min_count`` times or more.
+
+    The phrase of size 0 counts all words of its language.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    runs = texts.mapInArrow(_phrases, "lang string, w1 binary, w2 binary, w3 binary, n long")
-    # Runs of one prefix meet in one partition; a frequent first word is spread by the second.
-    return runs.repartition("lang", "w1", "w2").groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
+    short = _merged_runs(docs, None, min_count)
+    pairs = docs.sparkSession.sparkContext.broadcast(_pair_table(short))
+    return short.unionByName(_merged_runs(docs, pairs, min_count))
 
 
 def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, inside_percent: int = 50) -> DataFrame:
@@ -223,10 +266,7 @@ def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, inside_p
     empty. Repeated rows count each time. Equal scores go by count, then by
     phrase. No documents give no rows.
     """
-    words = F.filter(F.array("w1", "w2", "w3"), lambda w: w.isNotNull())
-    seen = phrase_counts(docs).filter(F.col("n") >= min_count).select(
-        "lang", F.array_join(F.transform(words, lambda w: w.cast("string")), " ").alias("phrase"), F.size(words).alias("size"), "n")
-    seen = checkpointed(seen)
+    seen = phrase_counts(docs, min_count)
     known = lambda phrase, n: seen.select("lang", F.col("phrase").alias(phrase), F.col("n").alias(n))
     found = seen.filter("size >= 2").select("lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
 

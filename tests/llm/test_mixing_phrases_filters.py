@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from loglens.llm import collocations as phrases
@@ -106,30 +107,36 @@ def plain_collocations(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("limits", [{}, {"ENTRIES": 50, "BURST": 4, "WORDS": 12, "SLICE": 60}, {"ENTRIES": 300, "BURST": 9, "SLICE": 7}])
-def test_collocations_match_plain_counts(spark, limits):
+def test_collocations_match_plain_counts(spark):
     rows = documents(3, 60)
-    counter = phrases.PhraseCounter
-    old = {name: getattr(phrases, name) for name in limits}
-    # The limits hold where the texts are read, so the counting function is run here and not in a worker.
-    for name, value in limits.items():
-        setattr(phrases, name, value)
-    try:
-        seen = Counter()
-        reader = counter()
-        for _, text, lang, _ in rows:
-            for run in [*reader.read(lang or "und", (text or "").encode()), *(reader.count() if limits else ())]:
+    assert sorted(map(tuple, phrases.collocations(table(spark, rows), top=40).collect())) == plain_collocations(rows, 10, 40)
+
+
+def test_a_full_table_of_pairs_drops_no_phrase(spark, monkeypatch):
+    rows = documents(5, 60)
+    monkeypatch.setattr(phrases, "_pair_table", lambda seen: np.full(phrases.PAIR_BITS // 8, 255, np.uint8))
+    assert sorted(map(tuple, phrases.collocations(table(spark, rows), top=40).collect())) == plain_collocations(rows, 10, 40)
+
+
+@pytest.mark.parametrize("limits", [
+    {"ENTRIES": 50, "BURST": 4, "WORDS": 12, "SLICE": 60}, {"ENTRIES": 300, "BURST": 9, "SLICE": 7}, {"RUN_ROWS": 3, "ENTRIES": 20}])
+@pytest.mark.parametrize("every_pair", [False, True])
+def test_counts_do_not_depend_on_the_limits_of_a_task(monkeypatch, limits, every_pair):
+    pairs = np.full(phrases.PAIR_BITS // 8, 255, np.uint8) if every_pair else None
+
+    def counted():
+        seen, counter = Counter(), phrases.PhraseCounter(pairs)
+        for _, text, lang, _ in documents(3, 60):
+            for run in [*counter.read(lang or "und", (text or "").encode()), *counter.count()]:
                 seen.update({(r["lang"], r["w1"], r["w2"], r["w3"]): r["n"] for r in run.to_pylist()})
-        for run in [*reader.count(), *reader.spill(0)]:
+        for run in counter.spill(0):
             seen.update({(r["lang"], r["w1"], r["w2"], r["w3"]): r["n"] for r in run.to_pylist()})
-    finally:
-        for name, value in old.items():
-            setattr(phrases, name, value)
-    exact = {(r.lang, *(None if w is None else bytes(w) for w in (r.w1, r.w2, r.w3))): r.n for r in phrases.phrase_counts(table(spark, rows)).collect()}
-    assert seen == exact
-    if not limits:
-        found = phrases.collocations(table(spark, rows), top=40).collect()
-        assert sorted(map(tuple, found)) == plain_collocations(rows, 10, 40)
+        return seen
+
+    whole = counted()
+    for name, value in limits.items():
+        monkeypatch.setattr(phrases, name, value)
+    assert counted() == whole
 
 
 def test_every_order_of_the_filters(spark):
