@@ -63,7 +63,8 @@ def mix_sources(
     interchangeable. No documents, or none with words, give an empty mix.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) if size is None else size
-    sizes = docs.select("doc_id", "source", words.cast("long").alias("size"))
+    # Stored, since dealing rows into ranges looks at them twice.
+    sizes = checkpointed(docs.select("doc_id", "source", words.cast("long").alias("size")))
     shuffled = [F.col("source").asc_nulls_last(), "_key", "doc_id", "size"]
     queued = running_sum(sizes.withColumn("_key", F.xxhash64("doc_id", F.lit(seed))), shuffled, "size", "end")
     queued = checkpointed(queued.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "size", "end"))
