@@ -9,6 +9,8 @@ around it is encoded anew until its tokens meet those of both sides.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import hashlib
 import os
 from collections.abc import Iterator
@@ -21,7 +23,8 @@ from tokenizers import Tokenizer
 from loglens.llm.words import text_slices
 
 PIECE = 2048
-REMEMBERED = 400_000
+#: Bytes of words and their ids that a task remembers, and what Python adds to each.
+REMEMBERED, OVERHEAD = 40 << 20, 190
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -94,46 +97,64 @@ def encode_run(tokenizer: Tokenizer, text: str, piece: int = PIECE) -> list[int]
 
 
 class Words:
-    """Ids and decoded text of words, remembered up to a fixed number of them."""
+    """Ids of words, and their decoded text where it differs, remembered up to a fixed number of bytes."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.size = 0
         self.ids: dict[bytes, str] = {}
-        self.plain: dict[bytes, str] = {}
+        self.plain: dict[bytes, bytes] = {}
 
     def learn(self, words: list[bytes]) -> None:
         """Make sure that the ids and the decoded text of all these words are known."""
+        if self.size > REMEMBERED:
+            self.forget()
         new = [w for w in dict.fromkeys(words) if w not in self.ids]
-        if len(self.ids) + len(new) > REMEMBERED:
-            self.ids, self.plain = {}, {}
-            new = list(dict.fromkeys(words))
         long = [w for w in new if len(w) > PIECE]
         short = [w for w in new if len(w) <= PIECE]
         ids = [encode_run(self.tokenizer, w.decode()) for w in long]
         ids += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)]
-        self.ids.update(zip(long + short, (" ".join(map(str, i)) for i in ids), strict=True))
-        self.plain.update(zip(long + short, self.tokenizer.decode_batch(ids, skip_special_tokens=False), strict=True))
+        plain = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        for word, own, text in zip(long + short, (" ".join(map(str, i)) for i in ids), map(str.encode, plain), strict=True):
+            self.ids[word] = own
+            self.size += len(word) + len(own) + OVERHEAD
+            if text != word:
+                self.plain[word] = text
+                self.size += len(text) + OVERHEAD
+
+
+def _release_memory() -> None:
+    """Give back what earlier tasks of this worker have freed; a worker otherwise keeps its peak."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):  # not every C library has it
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], definition: str, with_ids: bool) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
+    _release_memory()
     words = Words(load_tokenizer(definition))
-    sha = lambda values: [hashlib.sha256(v.encode()).hexdigest() for v in values]
     for whole in batches:
         for batch in text_slices(whole):
             split = [(text or "").encode().split() for text in batch.column("text").to_pylist()]
             words.learn([w for own in split for w in own])
             ids = [" ".join(filter(None, map(words.ids.__getitem__, own))) for own in split]
-            texts = [" ".join(filter(None, map(words.plain.__getitem__, own))) for own in split]
+            texts = [b" ".join(filter(None, map(words.plain.get, own, own))) for own in split]
             columns = {
                 "doc_id": batch.column("doc_id"),
                 "n_tokens": pa.array([i.count(" ") + 1 if i else 0 for i in ids], pa.int64()),
-                "ids_sha256": sha(ids), "decoded_sha256": sha(texts),
+                "ids_sha256": [hashlib.sha256(i.encode()).hexdigest() for i in ids],
+                "decoded_sha256": [hashlib.sha256(t).hexdigest() for t in texts],
             }
             if with_ids:
                 ends = np.append(0, np.cumsum(columns["n_tokens"].to_numpy())).astype(np.int32)
                 columns["ids"] = pa.ListArray.from_arrays(ends, np.array(" ".join(filter(None, ids)).split(), dtype=np.int32))
             yield pa.RecordBatch.from_pydict(columns)
+    words.forget()
+    _release_memory()
 
 
 def encode_documents(docs: DataFrame, definition: str, with_ids: bool = True) -> DataFrame:
