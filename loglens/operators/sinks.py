@@ -2,9 +2,9 @@
 
 ``insert_if_absent`` is the storage rule of every table here: rows whose
 key is already stored are discarded whole, and within one batch the row
-first in the given order wins. Each batch writes only its own
-``batch_id=<n>`` directory and checks keys only against ``batch_id < n``, so
-a replayed batch rewrites identical rows and never adds a row twice.
+first in the given order wins. Each batch writes only its
+own folder and checks keys only against earlier batches, so a replayed batch
+rewrites identical rows and never adds a row twice.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.dedup import first_per_key, ip_history, page_table
-from loglens.operators.views import VIEW_NAMES, append_to_view, view
-from loglens.schema import IP_HISTORY_COLUMNS, LOG_KEY
+from loglens.operators.views import VIEW_DIVISIONS, VIEW_NAMES, view
+from loglens.schema import IP_HISTORY_COLUMNS, LOG_KEY, VIEWS
 from loglens.sources.store import (
+    DIVISIONS,
     batch_dir,
-    new_folder,
+    merge_range,
     read_stored,
     write_batch,
 )
@@ -33,25 +34,30 @@ def insert_if_absent(
 ) -> DataFrame:
     """Store the rows of batch ``batch_id`` whose key is new; return them.
 
-    The table is created on first use. When ``timestamp`` is part of the
-    key, the stored side is first restricted to the batch's timestamp range
-    (exact, because a match must have an equal timestamp), which Parquet
-    statistics turn into skipped row groups.
+    The table is created on first use. When ``timestamp`` is part of the key,
+    the table is divided by day and only the days that occur in the batch are
+    read (exact, because a match has an equal timestamp): one late line costs
+    one day more, not all days since.
     """
     spark = rows.sparkSession
     columns = columns or rows.columns
     first = first_per_key(rows, keys, order_by)
     stored = read_stored(spark, table, before=batch_id)
     if stored is not None:
-        stored_keys = stored.select(*keys)
-        if "timestamp" in keys:
-            lo_hi = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
-            if lo_hi[0] is not None:
-                stored_keys = stored_keys.filter(F.col("timestamp").between(lo_hi[0], lo_hi[1]))
-        first = first.join(stored_keys, keys, "left_anti")
-    write_batch(first.select(*columns), table, batch_id, sort_by=keys)
-    return spark.read.parquet(batch_dir(table, batch_id)).select(
-        *[c for c in columns if c != "batch_id"])
+        known = stored_keys(stored, keys, rows) if "timestamp" in keys else stored.select(*keys)
+        first = first.join(known, keys, "left_anti")
+    write_batch(first.select(*columns), table, batch_id, sort_by=keys, divide_by="day" if "timestamp" in keys else None)
+    columns = [c for c in columns if c != "batch_id"]
+    # A batch without new rows leaves no file to take the columns from.
+    return spark.read.schema(first.select(*columns).schema).parquet(batch_dir(table, batch_id)).select(*columns)
+
+
+def stored_keys(stored: DataFrame, keys: list[str], rows: DataFrame) -> DataFrame:
+    """The keys in ``stored`` on the days of ``rows``; there are less than 50,000 days."""
+    days, lo, hi = rows.agg(F.collect_set(F.expr(DIVISIONS["day"])), F.min("timestamp"), F.max("timestamp")).first()
+    if lo is None:
+        return stored.select(*keys).limit(0)
+    return stored.filter(F.col("day").isin(days) & F.col("timestamp").between(lo, hi)).select(*keys)
 
 
 def without_erased(rows: DataFrame, erased: str) -> DataFrame:
@@ -87,36 +93,27 @@ def append_views(accepted: DataFrame, root: str, batch_id: int) -> DataFrame:
     spark = accepted.sparkSession
     out = None
     for name in VIEW_NAMES:
-        rows, path = view(accepted, name), batch_dir(f"{root}/{name}", batch_id)
-        append_to_view(rows, name, path)
-        # A batch without new rows leaves no file to take the columns from.
-        part = spark.read.schema(rows.schema).parquet(path).drop("level").withColumn("view", F.lit(name))
+        rows, path = view(accepted, name), f"{root}/{name}"
+        write_batch(rows, path, batch_id, sort_by=VIEWS[name][0], divide_by=VIEW_DIVISIONS.get(name))
+        part = spark.read.schema(rows.schema).parquet(batch_dir(path, batch_id)).select(*rows.columns).withColumn("view", F.lit(name))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
 
-def compact(table: str, rows_per_file: int = 1_000_000) -> str:
-    """Rewrite a batch-directory table into a new table of few, large files.
+def compact(table: str) -> str:
+    """Merge all batches of a stored table but the newest into few, large files, and return the table.
 
-    The rows of all batches but the newest go into the directory of the
-    second newest, range-partitioned and sorted on the log key so files cover
-    disjoint key ranges. The newest batch keeps a directory of its own, since
-    a stream may still replay it. Later loads see every stored key, so first
-    write wins keeps holding. Returns the new table path; the old one is left
-    in place for the caller to retire.
+    The rows are range-partitioned and sorted on the log key, so files cover
+    disjoint key ranges. Later loads see every stored key, so first write wins
+    keeps holding, and a stream that writes the table just goes on.
     """
     spark = _session()
     stored = read_stored(spark, table)
     if stored is None:
         raise FileNotFoundError(table)
-    batches = [r.batch_id for r in stored.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(2).collect()]
     keys = [k for k in LOG_KEY if k in stored.columns] or stored.columns[:1]
-    target = new_folder(spark, "compacted")
-    for batch, part in zip(batches, (F.col("batch_id") == batches[0], F.col("batch_id") < batches[0]), strict=False):
-        rows = stored.filter(part).drop("batch_id")
-        files = max(1, -(-rows.count() // rows_per_file))
-        rows.repartitionByRange(files, *keys).sortWithinPartitions(*keys).write.parquet(batch_dir(target, batch))
-    return target
+    merge_range(spark, table, None, stored.agg(F.max("batch_id")).first()[0], keys)
+    return table
 
 
 def _session():

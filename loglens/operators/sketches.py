@@ -17,6 +17,7 @@ from loglens.sources.store import checkpointed
 
 LG_K = 18
 _DAY_MS = 86_400_000
+_DATES = (-719_162, 2_932_896)
 
 
 def ip_sketches(records: DataFrame, by: str | list[str] = "batch_id", ip: str = "ip") -> DataFrame:
@@ -70,8 +71,9 @@ def exact_running_distinct_ips(records: DataFrame, order: str = "batch_id", ip:
 
 
 def utc_day(ts_ms: str = "timestamp"):
-    """UTC calendar date of an epoch-millisecond column, independent of session zone."""
-    return F.date_from_unix_date(F.floor(F.col(ts_ms) / F.lit(_DAY_MS)).cast("int"))
+    """UTC calendar date of an epoch-millisecond column, independent of session zone; NULL outside the years 1 to 9999."""
+    day = F.floor(F.col(ts_ms) / F.lit(_DAY_MS))
+    return F.date_from_unix_date(F.when(day.between(*_DATES), day).cast("int"))
 
 
 def daily_ip_sketches(records: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from loglens.schema import VIEWS
 
 VIEW_NAMES = list(VIEWS)
+#: Views that are divided by folders when batches are appended to them.
+VIEW_DIVISIONS = {"logs_by_loglevel": "level", "logs_by_timestamp": "day"}
 _UNION_COLUMNS = [
     "timestamp", "pageid", "visitorid", "loglevel",
     "httpmethod", "httpversion", "statuscode",
@@ -59,16 +61,6 @@ def all_views(logs: DataFrame) -> DataFrame:
     return out
 
 
-def append_to_view(df: DataFrame, name: str, path: str) -> None:
-    """Store one batch's rows of a view in the same layout, without dealing the few rows out anew."""
-    keys, _ = VIEWS[name]
-    if name == "logs_by_loglevel":
-        df.withColumn("level", F.col("loglevel")).sortWithinPartitions("level", *keys).write.mode(
-            "overwrite").partitionBy("level").parquet(path)
-    else:
-        df.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
-
-
 def write_view(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> None:
     """Store a view laid out for its lookup key.
 

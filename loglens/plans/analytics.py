@@ -64,9 +64,14 @@ def service_traffic(logs: DataFrame) -> DataFrame:
     )
 
 
+def _start(ts: Column, length: int) -> Column:
+    """Start of the period that holds ``ts``; NULL where it lies below the smallest BIGINT."""
+    return F.try_subtract(ts, F.pmod(ts, F.lit(length)))
+
+
 def hourly_level_counts(logs: DataFrame) -> DataFrame:
     """Log rows per (hour of event time, level); NULL level is its own group."""
-    hour = (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(_HOUR_MS))).alias("hour_start")
+    hour = _start(F.col("timestamp"), _HOUR_MS).alias("hour_start")
     return logs.groupBy(hour, "loglevel").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -294,7 +299,7 @@ __all__ = [
 def error_rate_by_hour(logs: DataFrame) -> DataFrame:
     """Share of ERROR rows per UTC hour of event time; hours without rows are absent."""
     ts = F.col("timestamp")
-    hour = (ts - F.pmod(ts, F.lit(_HOUR_MS))).alias("hour_start")
+    hour = _start(ts, _HOUR_MS).alias("hour_start")
     per_hour = logs.select(hour, "loglevel").groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("loglevel") == "ERROR").alias("errors"))
     return per_hour.withColumn("error_share", F.col("errors") / F.col("rows"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import dedup, lookups, parse, sketches, views
+from loglens.operators import dedup, parse, sketches, views
 from loglens.operators.sinks import (
     append_views,
     compact,
@@ -23,13 +23,13 @@ from loglens.operators.sinks import (
     without_erased,
 )
 from loglens.operators.trigger import growth_trigger as _growth_trigger
-from loglens.plans import analytics, journeys, report
+from loglens.plans import analytics, journeys
+from loglens.plans.stored import loaded_logs, load_tables, table_paths
 from loglens.schema import LOG_COLUMNS, LOG_KEY, RECORD_SCHEMA
 from loglens.sources import tables
-from loglens.sources.landed import publish_text, read_published
-from loglens.sources.store import checkpointed, new_folder, read_stored, write_batch
+from loglens.sources.landed import publish_text, read_landed
+from loglens.sources.store import DIVISIONS, checkpointed, new_folder, read_stored, write_batch
 from loglens.streaming.erasure import erase_visitor as _erase_visitor
-from loglens.streaming.ingest import table_paths
 
 DELIVERY_ORDER = ["batch_id", "seq"]
 ARRIVAL_ORDER = ["arrived_at", "file_name", "line_no"]
@@ -151,7 +151,7 @@ def busiest_batch(records: DataFrame) -> int:
 def _stored_before(rec: DataFrame, batch: int, table: str) -> None:
     earlier = rec.filter(F.col("batch_id") < batch)
     first = dedup.first_per_key(earlier, LOG_KEY, DELIVERY_ORDER)
-    write_batch(first, table, batch - 1, sort_by=LOG_KEY)
+    write_batch(first, table, max(batch - 1, 0), sort_by=LOG_KEY, divide_by="day")
 
 
 def insert_if_absent_batch(spark: SparkSession, folder: str, batch: int | None = None) -> DataFrame:
@@ -190,14 +190,15 @@ def compact_log_table(spark: SparkSession, folder: str, slots: int = 900) -> Dat
     rec = _records(spark, folder)
     first = dedup.first_per_key(rec, LOG_KEY, DELIVERY_ORDER)
     table = new_folder(spark, "logs-small")
-    hourly = first.withColumn("batch_id", F.floor(F.col("batch_id") / slots).cast("long"))
-    hourly.repartitionByRange("batch_id").write.partitionBy("batch_id").parquet(table)
-    compacted = compact(table)
-    top = read_stored(spark, compacted).agg(F.max("batch_id")).first()[0]
-    again = load_log_table(rec, compacted, int(top) + 1)
+    hourly = first.withColumns({"batch_id": F.expr(f"batch_id div {int(slots)}"), "day": F.expr(DIVISIONS["day"])})
+    hourly = hourly.withColumn("batches", F.format_string("%d-%d", "batch_id", "batch_id"))
+    hourly.repartitionByRange("batch_id").write.partitionBy("batches", "day").parquet(table)
+    compact(table)
+    top = read_stored(spark, table).agg(F.max("batch_id")).first()[0]
+    again = load_log_table(rec, table, int(top) + 1)
     if again.take(1):
         raise AssertionError("compaction lost stored keys")
-    return read_stored(spark, compacted, before=int(top) + 1).select(*LOG_COLUMNS)
+    return read_stored(spark, table, before=int(top) + 1).select(*LOG_COLUMNS)
 
 
 def batch_load_log_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -226,11 +227,7 @@ def erase_visitor(spark: SparkSession, folder: str, visitor: str = "Visitor-42")
     """Load all records into the stored tables, erase one visitor from each and count the rows."""
     rec = _records(spark, folder)
     root = new_folder(spark, "ingest")
-    paths = table_paths(root)
-    accepted = load_log_table(rec, paths["logs"], 0)
-    load_page_table(rec, paths["pages"], 0)
-    load_ip_history(rec, paths["ips"], 0)
-    append_views(accepted, paths["views"], 0)
+    load_tables(rec, root)
     return _erase_visitor(spark, root, visitor)[1]
 
 
@@ -269,55 +266,51 @@ def viewed_pages_by_visitorid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_logs(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    return lookups.sample_logs(_logs(spark, folder), n)
+    return loaded_logs(spark, folder).sample_logs(n)
 
 
 def logs_at_timestamp(spark: SparkSession, folder: str, ts: int | None = None, n: int = 10) -> DataFrame:
     """Rows at ``ts``; by default the earliest timestamp of the log table."""
-    logs = _logs(spark, folder)
-    if ts is None:
-        return report.logs_at_sampled_timestamp(logs, n)
-    return lookups.logs_at_timestamp(logs, ts, n)
+    return loaded_logs(spark, folder).logs_at_timestamp(ts, n)
 
 
 def logs_at_level(spark: SparkSession, folder: str, level: str = "ERROR", n: int = 10) -> DataFrame:
-    return lookups.logs_at_level(_logs(spark, folder), level, n)
+    return loaded_logs(spark, folder).logs_at_level(level, n)
 
 
 def ips_for_visitor(spark: SparkSession, folder: str, visitor: str = "Visitor-42") -> DataFrame:
-    return lookups.ips_for_visitor(_ips(spark, folder), visitor)
+    return loaded_logs(spark, folder).ips_for_visitor(visitor)
 
 
 def pages_for_visitor(spark: SparkSession, folder: str, visitor: str = "Visitor-42") -> DataFrame:
-    return lookups.pages_for_visitor(_logs(spark, folder), visitor)
+    return loaded_logs(spark, folder).pages_for_visitor(visitor)
 
 
 def details_for_page(spark: SparkSession, folder: str, page: str = "/docs/checkout") -> DataFrame:
-    return lookups.details_for_page(dedup.page_table(_records(spark, folder)), page)
+    return loaded_logs(spark, folder).details_for_page(page)
 
 
 def visitors_for_page(spark: SparkSession, folder: str, page: str = "/docs/checkout") -> DataFrame:
-    return lookups.visitors_for_page(_logs(spark, folder), page)
+    return loaded_logs(spark, folder).visitors_for_page(page)
 
 
 def logs_at_sampled_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    return report.logs_at_sampled_timestamp(_logs(spark, folder))
+    return loaded_logs(spark, folder).logs_at_timestamp(None)
 
 
 def error_visitor_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return report.error_visitor_activity(_logs(spark, folder), _ips(spark, folder))
+    """IPs (q4) and pages (q5) of the visitor behind the oldest error."""
+    return loaded_logs(spark, folder).report(("q4", "q5"), ["section", "pos", "visitorid", "timestamp", "ip", "pageid"])
 
 
 def first_page_audience(spark: SparkSession, folder: str) -> DataFrame:
-    return report.first_page_audience(_logs(spark, folder))
+    """That visitor's first page (q6) and everyone who visited it (q7)."""
+    return loaded_logs(spark, folder).report(("q6", "q7"), ["section", "pos", "pageid", "pagename", "service", "visitorid"])
 
 
 def stats_report(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-section report, written as a table and read back."""
-    rep = report.stats_report(checkpointed(_logs(spark, folder)), checkpointed(_ips(spark, folder)))
-    path = new_folder(spark, "stats_report")
-    rep.write.parquet(path)
-    return spark.read.parquet(path)
+    return checkpointed(loaded_logs(spark, folder).report())
 
 
 # ---------------------------------------------------------------- visitor journeys
@@ -502,9 +495,7 @@ def generate_log_files(spark: SparkSession, folder: str, target: str | None = No
     lines = parse.format_log_lines(rows, keep=["file_no", "line_no"])
     target = target or new_folder(spark, "landing")
     publish_text(lines, target, file_column="file_no", order=["line_no"])
-    return read_published(spark, target).select(
-        F.regexp_extract("file_name", r"(\d+)", 1).cast("int").alias("file_no"),
-        "line_no", "value")
+    return read_landed(spark, target).select(F.col("file_name").cast("int").alias("file_no"), "line_no", "value")
 
 
 def write_log_files(spark: SparkSession, folder: str, target: str | None = None,
@@ -516,7 +507,7 @@ def write_log_files(spark: SparkSession, folder: str, target: str | None = None,
     rejected.write.parquet(f"{target}-rejected")
     lines = parse.format_log_lines(logs)
     publish_text(lines, target, rows_per_file=rows_per_file)
-    return read_published(spark, target).select("value")
+    return read_landed(spark, target).select("value")
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (

@@ -75,7 +75,8 @@ def _audience_of(logs: DataFrame, page: DataFrame) -> DataFrame:
     return number_rows(rows, ["timestamp", "visitorid"]).select("pos", "visitorid")
 
 
-def _sectioned(parts: list[tuple[str, DataFrame]], columns: list[str]) -> DataFrame:
+def sectioned(parts: list[tuple[str, DataFrame]], columns: list[str]) -> DataFrame:
+    """The parts under each other, each named in ``section``; columns that a part lacks are NULL."""
     out = None
     for name, df in parts:
         sel = [F.lit(name).alias("section")]
@@ -90,7 +91,7 @@ def _sectioned(parts: list[tuple[str, DataFrame]], columns: list[str]) -> DataFr
 def error_visitor_activity(logs: DataFrame, ips: DataFrame) -> DataFrame:
     """Sections q4 (IPs by time, ip) and q5 (pages by time, page) of the error visitor."""
     v = oldest_error_visitor(logs)
-    return _sectioned(
+    return sectioned(
         [("q4", _ips_of(ips, v)), ("q5", _pages_of(logs, v))],
         ["section", "pos", "visitorid", "timestamp", "ip", "pageid"],
     )
@@ -99,7 +100,7 @@ def error_visitor_activity(logs: DataFrame, ips: DataFrame) -> DataFrame:
 def first_page_audience(logs: DataFrame) -> DataFrame:
     """Sections q6 (the error visitor's first page) and q7 (everyone who visited it)."""
     p = first_page_of(logs, oldest_error_visitor(logs))
-    return _sectioned(
+    return sectioned(
         [("q6", _details_of(p)), ("q7", _audience_of(logs, p))],
         ["section", "pos", "pageid", "pagename", "service", "visitorid"],
     )
@@ -113,7 +114,7 @@ def stats_report(logs: DataFrame, ips: DataFrame, n: int = 10) -> DataFrame:
     """
     v = oldest_error_visitor(logs)
     p = first_page_of(logs, v)
-    return _sectioned(
+    return sectioned(
         [
             ("q1", sample_logs(logs, n)),
             ("q2", logs_at_sampled_timestamp(logs, n)),

@@ -5,10 +5,13 @@ Scratch and table roots come from the session's ``spark.checkpoint.dir``
 local run or a test, does :func:`scratch_root` create a local folder and set
 it. Library code never deletes a path it did not create in the same run.
 
-A stored table is a directory of ``batch_id=<n>`` sub-directories. Each batch
-overwrites only its own sub-directory, so a replayed batch rewrites the same
-rows instead of appending them twice, and readers of batch ``n`` look only at
-``batch_id < n``.
+A stored table is a folder of ``batches=<first>-<last>`` folders. Each batch
+overwrites only its own, so a replayed batch rewrites the same rows instead of
+appending them twice, and readers of batch ``n`` look only at earlier ones.
+Merging writes the rows of many batches into one folder for the whole range.
+Readers take the widest ranges and skip the folders inside them, so a stream
+goes on writing and reading while its past is merged, and the number of
+folders grows with the logarithm of the number of batches.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +78,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, number of files and time of the last change of a folder or file, to notice that it changed."""
+    fs, jpath = _fs(spark, path)
+    size = fs.getContentSummary(jpath)
+    return size.getLength(), size.getFileCount(), fs.getFileStatus(jpath).getModificationTime()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically (where the file system allows) move ``src`` to ``dst``."""
     fs, jsrc = _fs(spark, src)
@@ -94,38 +105,136 @@ def write_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def batch_dir(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/batch_id={int(batch_id)}"
+FAN = 8
+_LAST_DAY = 47_482
+
+#: Columns that a table can be divided by on disk, each as an expression over its rows.
+DIVISIONS = {
+    # Days since 1970-01-01; times before it or after 2099 share the first and the last one.
+    "day": f"cast(greatest(0, least({_LAST_DAY}, timestamp div 86400000)) as int)",
+    # A copy, because an empty text would come back from a folder name as NULL.
+    "level": "loglevel",
+}
+
+#: Batch folders written in this run; only these are deleted once they are merged.
+_written: set[str] = set()
+
+
+def batch_dir(table: str, first: int, last: int | None = None) -> str:
+    return f"{table.rstrip('/')}/batches={int(first)}-{int(first if last is None else last)}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, sort_by: list[str] | None = None) -> None:
-    """Overwrite the ``batch_id=<n>`` directory of ``table`` with ``df``.
+def write_batch(df: DataFrame, table: str, batch_id: int, sort_by: list[str] | None = None, divide_by: str | None = None) -> None:
+    """Store ``df`` as batch ``batch_id`` of ``table``, in place of an earlier try of that batch.
 
-    Replaying a batch rewrites the same directory, so nothing is added
-    twice. Rows are sorted so Parquet statistics can skip row groups.
+    Rows are sorted so Parquet statistics can skip row groups. ``divide_by``
+    (``day`` or ``level``) adds a level of folders that filters can skip.
     """
-    out = df.drop("batch_id") if "batch_id" in df.columns else df
+    out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    if divide_by:
+        out = out.withColumn(divide_by, F.expr(DIVISIONS[divide_by]))
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    out.write.mode("overwrite").parquet(batch_dir(table, batch_id))
+        out = out.sortWithinPartitions(*([divide_by] if divide_by else []), *sort_by)
+    path = batch_dir(table, batch_id)
+    out.write.mode("overwrite").parquet(path, partitionBy=divide_by)
+    _written.add(path)
 
 
-def read_stored(spark: SparkSession, table: str, schema=None, before: int | None = None) -> DataFrame | None:
-    """Rows of a batch-directory table, optionally only batches ``< before``.
+def _batch_ranges(spark: SparkSession, table: str) -> list[tuple[int, int]]:
+    """First and last batch of each folder of ``table``."""
+    fs, path = _fs(spark, table)
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    ranges = [name.removeprefix("batches=").rsplit("-", 1) for name in names if name.startswith("batches=")]
+    return sorted(((int(a), int(b)) for a, b in ranges), key=lambda r: (r[0], -r[1]))
 
-    Returns None when the table does not exist yet (created on first write).
-    """
-    if not path_exists(spark, table):
+
+def _widest(ranges: list[tuple[int, int]], before: int | None = None) -> list[tuple[int, int]]:
+    """The ranges that together hold each batch below ``before`` once; ranges are apart or inside each other."""
+    found: list[tuple[int, int]] = []
+    for first, last in ranges:
+        if (before is None or last < before) and (not found or first > found[-1][1]):
+            found.append((first, last))
+    return found
+
+
+def _read_ranges(spark: SparkSession, table: str, ranges: list[tuple[int, int]], schema=None) -> DataFrame | None:
+    if not ranges:
         return None
-    reader = spark.read
+    reader = spark.read.option("basePath", table)
     if schema is not None:
         reader = reader.schema(schema)
     try:
-        df = reader.parquet(table)
-    except Exception as exc:  # an existing but still empty table root
+        return reader.parquet(*(batch_dir(table, *r) for r in ranges))
+    except Exception as exc:  # folders of batches without rows
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Unable to infer schema" in str(exc):
             return None
         raise
-    if before is not None:
-        df = df.filter(F.col("batch_id") < F.lit(int(before)))
-    return df
+
+
+def read_stored(spark: SparkSession, table: str, schema=None, before: int | None = None) -> DataFrame | None:
+    """Rows of a stored table with their ``batch_id``, optionally only of batches ``< before``.
+
+    Returns None when the table does not exist yet (created on first write).
+    """
+    rows = _read_ranges(spark, table, _widest(_batch_ranges(spark, table), before), schema)
+    return None if rows is None else rows.drop("batches")
+
+
+def merge_range(spark: SparkSession, table: str, start: int | None, before: int, sort_by: list[str],
+                combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Merge the batches from ``start`` up to, not including, ``before`` into one folder of few, large files.
+
+    ``combine`` reduces the rows, if they can be added up. The merged folder
+    appears in one step. Folders inside a range merged earlier are deleted if
+    this run wrote them; the ones merged now stay for those who read them.
+    """
+    ranges = _batch_ranges(spark, table)
+    fs, _ = _fs(spark, table)
+    for inner in set(ranges) - set(_widest(ranges)):
+        path = batch_dir(table, *inner)
+        if path in _written:
+            fs.delete(_fs(spark, path)[1], True)
+            _written.discard(path)
+    parts = [r for r in _widest(ranges, before) if start is None or r[0] >= start]
+    rows = _read_ranges(spark, table, parts) if len(parts) > 1 else None
+    if rows is None:
+        return
+    divide_by = next((name for name in DIVISIONS if name in rows.columns), None)
+    rows = rows.drop("batches")
+    if combine:
+        rows = combine(rows).coalesce(1)
+    else:
+        order = [divide_by, *sort_by] if divide_by else sort_by
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    hidden = f"{table.rstrip('/')}/_merging-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(hidden, partitionBy=divide_by)
+    target = batch_dir(table, parts[0][0], parts[-1][1])
+    rename(spark, hidden, target)
+    _written.add(target)
+
+
+def merge_batches(spark: SparkSession, table: str, batch_id: int, sort_by: list[str],
+                  combine: Callable[[DataFrame], DataFrame] | None = None, fan: int = FAN) -> None:
+    """Once batch ``batch_id`` is stored, merge the batches before it if it completes a range.
+
+    Every ``fan`` batches are merged, every ``fan`` of such ranges again, and so
+    on: a row is rewritten once for each power of ``fan``. The newest batch
+    stays apart, since a stream may still replay it.
+    """
+    width = 1
+    while batch_id > 0 and batch_id % (width * fan) == 0:
+        width *= fan
+    if width > 1:
+        merge_range(spark, table, batch_id - width, batch_id, sort_by, combine)
+
+
+def copy_stored(spark: SparkSession, table: str, target: str, keep) -> DataFrame | None:
+    """Copy the rows of a stored table for which ``keep`` holds, batch by batch; returns those of ``table``."""
+    rows = _read_ranges(spark, table, _widest(_batch_ranges(spark, table)))
+    if rows is None:
+        return None
+    folders = ["batches", *(name for name in DIVISIONS if name in rows.columns)]
+    rows.filter(keep).write.partitionBy(*folders).parquet(target)
+    return rows.drop("batches")
