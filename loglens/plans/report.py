@@ -21,7 +21,7 @@ REPORT_COLUMNS = [
     "section", "pos", "timestamp", "pageid", "visitorid", "ip", "loglevel",
     "httpmethod", "httpversion", "statuscode", "pagename", "service",
 ]
-_TYPES = {
+REPORT_TYPES = {
     "section": "string", "pos": "int", "timestamp": "bigint", "pageid": "string",
     "visitorid": "string", "ip": "string", "loglevel": "string", "httpmethod": "string",
     "httpversion": "string", "statuscode": "int", "pagename": "string", "service": "string",
@@ -81,8 +81,8 @@ def sectioned(parts: list[tuple[str, DataFrame]], columns: list[str]) -> DataFra
     for name, df in parts:
         sel = [F.lit(name).alias("section")]
         for c in columns[1:]:
-            sel.append(F.col(c).cast(_TYPES[c]) if c in df.columns
-                       else F.lit(None).cast(_TYPES[c]).alias(c))
+            sel.append(F.col(c).cast(REPORT_TYPES[c]) if c in df.columns
+                       else F.lit(None).cast(REPORT_TYPES[c]).alias(c))
         part = df.select(*sel)
         out = part if out is None else out.unionByName(part)
     return out
