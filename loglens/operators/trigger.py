@@ -146,3 +146,19 @@ def growth_trigger(
     out = with_last.join(counts, "_last", "left").withColumn(
         "baseline", F.coalesce(F.col("_base"), F.lit(0)).cast("long"))
     return out.drop("_i", "_fpos", "_last", "_base")
+
+
+def growth_since_firing(series: DataFrame, order: str, count: str, threshold: int = 5000) -> DataFrame:
+    """(order, since, growth, fired): how much ``count`` grew since the last firing before each step.
+
+    ``since`` is the step of that firing, NULL before the first one. A step
+    that fires itself is still compared with the firing before it.
+    """
+    steps = checkpointed(growth_trigger(series, order, count, threshold).select(order, count, "fired", "baseline"))
+    known = running_max(steps.withColumn("_at", F.when(F.col("fired"), F.col(order))), [order], "_at", "_since")
+    firings = checkpointed(number_rows(steps.filter("fired"), [order], "_k"))
+    before = firings.select((F.col("_k") + 1).alias("_k"), F.col(order).alias("_before"), F.col(count).alias("_base"))
+    first = firings.select(order, "_k").join(before, "_k", "left").drop("_k")
+    return known.join(first, order, "left").select(
+        order, F.when(F.col("fired"), F.col("_before")).otherwise(F.col("_since")).alias("since"),
+        (F.col(count) - F.when(F.col("fired"), F.coalesce("_base", F.lit(0))).otherwise(F.col("baseline"))).alias("growth"), "fired")

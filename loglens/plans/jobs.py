@@ -22,8 +22,9 @@ from loglens.operators.sinks import (
     load_page_table,
     without_erased,
 )
+from loglens.operators.trigger import growth_since_firing
 from loglens.operators.trigger import growth_trigger as _growth_trigger
-from loglens.plans import analytics, journeys
+from loglens.plans import analytics, firings, journeys
 from loglens.plans.stored import loaded_logs, load_tables, table_paths
 from loglens.schema import LOG_COLUMNS, LOG_KEY, RECORD_SCHEMA
 from loglens.sources import tables
@@ -328,6 +329,18 @@ def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.visitor_retention(_records(spark, folder))
 
 
+def visitor_peak_rate(spark: SparkSession, folder: str, window_ms: int = 60_000) -> DataFrame:
+    return journeys.visitor_peak_rate(_records(spark, folder), window_ms)
+
+
+def error_aftermath(spark: SparkSession, folder: str, gap_ms: int = 1_800_000) -> DataFrame:
+    return journeys.error_aftermath(_logs(spark, folder), gap_ms)
+
+
+def report_at_each_firing(spark: SparkSession, folder: str, threshold: int = 5000) -> DataFrame:
+    return firings.report_at_each_firing(_records(spark, folder), threshold)
+
+
 def linked_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.linked_visitors(_records(spark, folder))
 
@@ -437,6 +450,18 @@ def exact_growth_trigger(spark: SparkSession, folder: str, threshold: int = 5000
         "batch_id", "distinct_ips", "fired", "baseline")
 
 
+def new_ips_since_report(spark: SparkSession, folder: str, threshold: int = 5000) -> DataFrame:
+    """IPs seen for the first time since the trigger last fired, after each batch.
+
+    Each IP is counted in the batch that it first appears in, so the count is
+    exact. The difference of two sketches would err in proportion to all IPs
+    ever seen, and soon by more than the threshold.
+    """
+    counts = sketches.exact_running_distinct_ips(_records(spark, folder)).select("batch_id", "distinct_ips")
+    return growth_since_firing(counts, "batch_id", "distinct_ips", threshold).select(
+        "batch_id", F.col("since").alias("since_batch_id"), F.col("growth").alias("new_ips"), "fired")
+
+
 def ip_growth_monitor(spark: SparkSession, folder: str, threshold: int = 5000) -> DataFrame:
     """Running estimate per batch with the trigger applied to it, stored as state.
 
