@@ -98,6 +98,26 @@ def quarantine(lines: DataFrame, value: str = "value") -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
+_SMALL, _LARGE = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def repair_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """``lines`` with stray white space and letter case mended where neither carries meaning.
+
+    Spaces, tabs and carriage returns around the numbers, level, method and
+    version go, and the last three get capital ASCII letters. Visitor, IP and
+    page stay as they are, and so do lines without eight fields.
+    """
+    def mended(name: str, own: Column) -> Column:
+        bare = F.regexp_replace(own, r"^[ \t\r]+|[ \t\r]+$", "")
+        return {"timestamp": bare, "statuscode": bare}.get(name, F.translate(bare, _SMALL, _LARGE))
+
+    fields = line_fields(value)
+    kept = ("visitorid", "ip", "pageid")
+    parts = [field(fields, name) if name in kept else mended(name, field(fields, name)) for name in LINE_FIELDS]
+    return lines.withColumn(value, F.when(F.size(fields) == len(LINE_FIELDS), F.concat_ws(";", *parts)).otherwise(F.col(value)))
+
+
 class InvalidLogLines(ValueError):
     """Raised when ``validate_logs(..., on_invalid="fail")`` finds a bad line."""
 

@@ -60,9 +60,11 @@ def stored_keys(stored: DataFrame, keys: list[str], rows: DataFrame) -> DataFram
     return stored.filter(F.col("day").isin(days) & F.col("timestamp").between(lo, hi)).select(*keys)
 
 
-def without_erased(rows: DataFrame, erased: str) -> DataFrame:
-    """``rows`` without the visitors listed in the table ``erased``, if there is one."""
-    visitors = read_stored(rows.sparkSession, erased)
+def without_removed(rows: DataFrame, erased: str, retention: str) -> DataFrame:
+    """``rows`` without visitors listed in the table ``erased`` and times before the one in ``retention``, if these exist."""
+    visitors, kept = (read_stored(rows.sparkSession, table) for table in (erased, retention))
+    if kept is not None:
+        rows = rows.filter(F.col("timestamp") >= kept.agg(F.max("kept_from")).first()[0])
     return rows if visitors is None else rows.join(visitors, "visitorid", "left_anti").select(rows.columns)
 
 

@@ -20,17 +20,18 @@ from loglens.operators.sinks import (
     load_ip_history,
     load_log_table,
     load_page_table,
-    without_erased,
+    without_removed,
 )
 from loglens.operators.trigger import growth_since_firing
 from loglens.operators.trigger import growth_trigger as _growth_trigger
 from loglens.plans import analytics, firings, journeys
 from loglens.plans.stored import loaded_logs, load_tables, table_paths
-from loglens.schema import LOG_COLUMNS, LOG_KEY, RECORD_SCHEMA
+from loglens.schema import LOG_COLUMNS, LOG_KEY, LOG_SCHEMA, RECORD_SCHEMA
 from loglens.sources import tables
 from loglens.sources.landed import publish_text, read_landed
 from loglens.sources.store import DIVISIONS, checkpointed, new_folder, read_stored, write_batch
 from loglens.streaming.erasure import erase_visitor as _erase_visitor
+from loglens.streaming.erasure import expire_rows
 
 DELIVERY_ORDER = ["batch_id", "seq"]
 ARRIVAL_ORDER = ["arrived_at", "file_name", "line_no"]
@@ -216,14 +217,54 @@ def batch_load_log_files(spark: SparkSession, folder: str, root: str | None = No
     batch = 0 if last is None else last + 1
     checked = parse.with_reject_reason(lines)
     rejected = checked.filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "value", "reason").dropDuplicates(["file_name", "line_no"])
+        *ARRIVAL_ORDER, "value", "reason").dropDuplicates(["file_name", "line_no"])
     write_batch(rejected, f"{root}/quarantine", batch)
     valid = checked.filter(F.col("reason").isNull()).select(*ARRIVAL_ORDER, *LOG_COLUMNS)
-    valid = without_erased(valid, table_paths(root)["erased"])
+    valid = without_removed(valid, table_paths(root)["erased"], table_paths(root)["retention"])
     load_log_table(valid, f"{root}/logs", batch, order_by=ARRIVAL_ORDER)
     return read_stored(spark, f"{root}/logs").select(*LOG_COLUMNS)
 
 
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame | None:
+    """Lines under ``root`` that were rejected and not repaired since."""
+    paths = table_paths(root)
+    lines, repaired = read_stored(spark, paths["quarantine"]), read_stored(spark, paths["repaired"])
+    return lines if lines is None or repaired is None else lines.join(repaired, ["file_name", "line_no"], "left_anti")
+
+
+def repair_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load the quarantined lines that can be repaired, take them out of the quarantine, and return the new log rows.
+
+    For tables that batch runs load: this is a batch of its own, and a stream
+    would use the same number again. A second run finds nothing to repair.
+    """
+    lines = quarantined_lines(spark, root)
+    if lines is None:
+        return spark.createDataFrame([], LOG_SCHEMA)
+    paths = table_paths(root)
+    # Any of these tables may hold the newest batch.
+    tried = [read_stored(spark, paths[name]) for name in ("logs", "quarantine", "repaired")]
+    batch = 1 + max(t.agg(F.max("batch_id")).first()[0] or 0 for t in tried if t is not None)
+    valid = checkpointed(parse.valid_log_lines(parse.repair_lines(lines.select(*ARRIVAL_ORDER, "value"))))
+    write_batch(valid.select("file_name", "line_no").distinct(), paths["repaired"], batch)
+    wanted = without_removed(valid, paths["erased"], paths["retention"])
+    return load_tables(wanted, root, batch, ARRIVAL_ORDER).select(*LOG_COLUMNS)
+
+
+def reload_repaired_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all landed lines, repair what was rejected for letter case or white space, and return the rows this adds."""
+    root = new_folder(spark, "landed-load")
+    batch_load_log_files(spark, folder, root)
+    return repair_quarantine(spark, root)
+
+
+def expire_old_rows(spark: SparkSession, folder: str, cutoff: int = 1_773_532_800_000) -> DataFrame:
+    """Load all records into the stored tables, remove rows before ``cutoff`` (by default 2026-03-15) and count them."""
+    root = new_folder(spark, "ingest")
+    load_tables(_records(spark, folder), root)
+    return expire_rows(spark, root, cutoff)[1].select("table_name", F.col("rows_erased").alias("rows_expired"), "rows_left", "oldest_left")
+
+
 def erase_visitor(spark: SparkSession, folder: str, visitor: str = "Visitor-42") -> DataFrame:
     """Load all records into the stored tables, erase one visitor from each and count the rows."""
     rec = _records(spark, folder)

@@ -39,6 +39,8 @@ def table_paths(root: str) -> dict[str, str]:
         "sketches": f"{root}/ip_sketches",
         "reports": f"{root}/reports",
         "erased": f"{root}/erased_visitors",
+        "retention": f"{root}/retention",
+        "repaired": f"{root}/repaired_lines",
     }
 
 
@@ -128,14 +130,15 @@ class StoredLogs:
         return sectioned([(name, found[name]()) for name in sections], columns)
 
 
-def load_tables(records: DataFrame, root: str, batch_id: int = 0) -> None:
-    """Load a feed of records into the log table, its views and the other tables that lookups read."""
+def load_tables(records: DataFrame, root: str, batch_id: int = 0, order_by: list[str] | None = None) -> DataFrame:
+    """Load a feed of records into the log table, its views and the other tables that lookups read; returns the new log rows."""
     paths = table_paths(root)
-    accepted = load_log_table(records, paths["logs"], batch_id)
+    accepted = load_log_table(records, paths["logs"], batch_id, order_by)
     load_page_table(records, paths["pages"], batch_id)
     load_ip_history(records, paths["ips"], batch_id)
     append_views(accepted, paths["views"], batch_id)
     write_batch(first_rows(accepted), paths["first_rows"], batch_id)
+    return accepted
 
 
 _loaded: dict[tuple, str] = {}
