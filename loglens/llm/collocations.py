@@ -1,8 +1,8 @@
 """Word pairs and triples that occur together more often than their parts suggest.
 
-Each task counts phrases in a trie of word ids: the first word leads to a
-hash container of what follows it, and a container that grows too large bursts
-into one for each second word. When the trie is full, its largest subtrees are
+Each task counts phrases in a trie of word numbers: neighbouring first words
+share a hash container, and a container that grows too large bursts into one
+for each first word. When the trie is full, its largest subtrees are
 written out whole as sorted runs of (phrase, count), which Spark shuffles by
 phrase prefix and merges. Memory is bounded whatever the texts hold.
 
@@ -30,8 +30,9 @@ from loglens.sources.store import checkpointed
 _BORDERS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"........." + b" ")
 SLICE = 1 << 20
 ID_BITS = 21
+FIRST, GROUP = 2 * ID_BITS, 2 * ID_BITS + 6
 #: Entries kept in a task, entries at which a container bursts, and words remembered.
-ENTRIES, BURST, WORDS = 600_000, 4096, 300_000
+ENTRIES, BURST, WORDS = 1_000_000, 4096, 300_000
 RUN_ROWS = 100_000
 PAIR_BITS = 1 << 27
 
@@ -72,58 +73,58 @@ def pair_bits(lang: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.nda
 
 
 class PhraseTrie:
-    """Counts of phrases of up to three words in one language, by first word."""
+    """Counts of phrases of up to three words in one language.
+
+    A phrase is one number made of three word numbers; 0 stands for a border.
+    Phrases whose first words have near numbers share a hash container until it
+    bursts into one for each first word. Rare words thus stay together.
+    """
 
     def __init__(self) -> None:
-        self.nodes: dict[int, Counter | dict[int, Counter]] = {}
-        self.sizes: Counter = Counter()
-
-    def add(self, first: np.ndarray, rest: np.ndarray) -> None:
-        """Count phrases given as first word and the next two packed in one number; 0 stands for a border."""
-        order = np.argsort(first, kind="stable")
-        first, rest = first[order], rest[order]
-        starts = np.flatnonzero(np.append(True, first[1:] != first[:-1])).tolist()
-        rest = rest.tolist()
-        for word, a, b in zip(first[starts].tolist(), starts, [*starts[1:], len(rest)], strict=True):
-            node = self.nodes.get(word)
-            if node is None:
-                node = self.nodes[word] = Counter()
-            if isinstance(node, Counter):
-                node.update(rest[a:b])
-                self.sizes[word] = len(node)
-                if len(node) > BURST:
-                    self.nodes[word] = self._burst(node)
-            else:
-                for key in rest[a:b]:
-                    inner = node.setdefault(key >> ID_BITS, Counter())
-                    self.sizes[word] += key not in inner
-                    inner[key] += 1
-
-    @staticmethod
-    def _burst(node: Counter) -> dict[int, Counter]:
-        inner: dict[int, Counter] = {}
-        for key, n in node.items():
-            inner.setdefault(key >> ID_BITS, Counter())[key] = n
-        return inner
-
-    def spill(self, left: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Take out whole subtrees, largest first, until ``left`` entries remain: a sorted run of first word, rest and count."""
-        words, sizes, rest, counts = [], [], [], []
-        total = self.sizes.total()
-        for word, size in self.sizes.most_common():
+        self.groups: dict[int, Counter] = {}
+        self.words: dict[int, dict[int, Counter]] = {}
+
+    def add(self, phrases: np.ndarray) -> None:
+        phrases = np.sort(phrases)
+        keys = phrases.tolist()
+        for group, a, b in _runs_of(phrases >> GROUP):
+            if group in self.words:
+                inner = self.words[group]
+                for word, c, d in _runs_of(phrases[a:b] >> FIRST):
+                    inner.setdefault(word, Counter()).update(keys[a + c: a + d])
+                continue
+            node = self.groups.setdefault(group, Counter())
+            node.update(keys[a:b])
+            if len(node) > BURST:
+                inner = self.words[group] = {}
+                for key, n in self.groups.pop(group).items():
+                    inner.setdefault(key >> FIRST, Counter())[key] = n
+
+    def __len__(self) -> int:
+        return sum(map(len, self.groups.values())) + sum(len(c) for inner in self.words.values() for c in inner.values())
+
+    def spill(self, left: int) -> tuple[np.ndarray, np.ndarray]:
+        """Take out whole subtrees, largest first, until ``left`` entries remain: a sorted run of phrases and their counts."""
+        total = len(self)
+        subtrees = [(len(c), self.groups, group) for group, c in self.groups.items()]
+        subtrees += [(len(c), inner, word) for inner in self.words.values() for word, c in inner.items()]
+        phrases, counts = [], []
+        for size, home, key in sorted(subtrees, key=lambda s: -s[0]):
             if total <= left:
                 break
-            node = self.nodes.pop(word)
-            del self.sizes[word]
             total -= size
-            words.append(word)
-            sizes.append(size)
-            for part in [node] if isinstance(node, Counter) else node.values():
-                rest.extend(part.keys())
-                counts.extend(part.values())
-        first, rest, counts = np.repeat(np.array(words, np.int64), sizes), np.array(rest, np.int64), np.array(counts, np.int64)
-        order = np.lexsort((rest, first))
-        return first[order], rest[order], counts[order]
+            node = home.pop(key)
+            phrases.extend(node.keys())
+            counts.extend(node.values())
+        phrases, counts = np.array(phrases, np.int64), np.array(counts, np.int64)
+        order = np.argsort(phrases)
+        return phrases[order], counts[order]
+
+
+def _runs_of(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each value of a sorted array with its first position and the one after its last."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return zip(values[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(values)], strict=True)
 
 
 RUN = "lang string, w1 binary, w2 binary, w3 binary, n long"
@@ -159,7 +160,7 @@ class PhraseCounter:
             n = max(0, len(own) - 2) if own is unfinished else len(own)
             first, second, third = self._phrases(lang, np.array([*own, 0, 0], np.int64), n, hashes)
             if len(first):
-                self.tries.setdefault(lang, PhraseTrie()).add(first, (second << ID_BITS) | third)
+                self.tries.setdefault(lang, PhraseTrie()).add((first << FIRST) | (second << ID_BITS) | third)
             del own[:n]
         if len(self.ids) > WORDS:
             yield from self.spill(0)
@@ -167,7 +168,7 @@ class PhraseCounter:
             self.ids = WordIds()
             if kept:
                 unfinished[:] = map(self.ids.__getitem__, kept)
-        elif sum(t.sizes.total() for t in self.tries.values()) > ENTRIES:
+        elif sum(map(len, self.tries.values())) > ENTRIES:
             yield from self.spill(2)
 
     def _phrases(self, lang: str, at: np.ndarray, n: int, hashes: np.ndarray | None) -> tuple[np.ndarray, ...]:
@@ -191,10 +192,11 @@ class PhraseCounter:
         """
         names = pa.array([None, *self.ids.words[1:]], pa.binary())
         for lang, trie in self.tries.items():
-            first, rest, counts = trie.spill(trie.sizes.total() // part if part else 0)
-            if not len(first):
+            phrases, counts = trie.spill(len(trie) // part if part else 0)
+            if not len(phrases):
                 continue
-            second, third = rest >> ID_BITS, rest & ((1 << ID_BITS) - 1)
+            number = (1 << ID_BITS) - 1
+            first, second, third = phrases >> FIRST, (phrases >> ID_BITS) & number, phrases & number
             if self.pairs is None:
                 starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
                 words, sums, pair = first[starts], np.add.reduceat(counts, starts), second > 0
