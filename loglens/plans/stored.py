@@ -10,6 +10,8 @@ others corrects it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,10 +136,15 @@ def load_tables(records: DataFrame, root: str, batch_id: int = 0, order_by: list
     """Load a feed of records into the log table, its views and the other tables that lookups read; returns the new log rows."""
     paths = table_paths(root)
     accepted = load_log_table(records, paths["logs"], batch_id, order_by)
-    load_page_table(records, paths["pages"], batch_id)
-    load_ip_history(records, paths["ips"], batch_id)
-    append_views(accepted, paths["views"], batch_id)
-    write_batch(first_rows(accepted), paths["first_rows"], batch_id)
+    # These tables do not read each other, so one fills the cores that another leaves idle.
+    with ThreadPoolExecutor(4) as pool:
+        for written in [
+            pool.submit(load_page_table, records, paths["pages"], batch_id),
+            pool.submit(load_ip_history, records, paths["ips"], batch_id),
+            pool.submit(append_views, accepted, paths["views"], batch_id),
+            pool.submit(write_batch, first_rows(accepted), paths["first_rows"], batch_id),
+        ]:
+            written.result()
     return accepted
 
 

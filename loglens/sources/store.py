@@ -132,7 +132,8 @@ def write_batch(df: DataFrame, table: str, batch_id: int, sort_by: list[str] | N
     """
     out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
     if divide_by:
-        out = out.withColumn(divide_by, F.expr(DIVISIONS[divide_by]))
+        # Few files for each folder, and more than one task for a large folder.
+        out = out.withColumn(divide_by, F.expr(DIVISIONS[divide_by])).hint("rebalance", divide_by)
     if sort_by:
         out = out.sortWithinPartitions(*([divide_by] if divide_by else []), *sort_by)
     path = batch_dir(table, batch_id)
