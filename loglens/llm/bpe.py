@@ -14,6 +14,7 @@ import ctypes
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from loglens.llm.words import text_slices
 
 PIECE = 2048
 #: Bytes of words and their ids that a task remembers, and what Python adds to each.
-REMEMBERED, OVERHEAD = 40 << 20, 190
+REMEMBERED, OVERHEAD = 96 << 20, 190
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -101,13 +102,17 @@ class Words:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.forget()
-
-    def forget(self) -> None:
         self.size = 0
         self.ids: dict[bytes, str] = {}
         self.plain: dict[bytes, bytes] = {}
 
+    def forget(self) -> None:
+        """Forget the half of the words that was learnt last; frequent words are mostly met early."""
+        kept = list(islice(self.ids, len(self.ids) // 2))
+        self.ids = {w: self.ids[w] for w in kept}
+        self.plain = {w: self.plain[w] for w in kept if w in self.plain}
+        self.size //= 2
+
     def learn(self, words: list[bytes]) -> None:
         """Make sure that the ids and the decoded text of all these words are known."""
         if self.size > REMEMBERED:
@@ -117,13 +122,12 @@ class Words:
         short = [w for w in new if len(w) <= PIECE]
         ids = [encode_run(self.tokenizer, w.decode()) for w in long]
         ids += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in short], add_special_tokens=False)]
-        plain = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        for word, own, text in zip(long + short, (" ".join(map(str, i)) for i in ids), map(str.encode, plain), strict=True):
-            self.ids[word] = own
-            self.size += len(word) + len(own) + OVERHEAD
-            if text != word:
-                self.plain[word] = text
-                self.size += len(text) + OVERHEAD
+        texts = map(str.encode, self.tokenizer.decode_batch(ids, skip_special_tokens=False))
+        new, ids = long + short, [" ".join(map(str, i)) for i in ids]
+        other = {word: text for word, text in zip(new, texts, strict=True) if word != text}
+        self.ids.update(zip(new, ids, strict=True))
+        self.plain.update(other)
+        self.size += sum(map(len, new)) + sum(map(len, ids)) + sum(map(len, other.values())) + OVERHEAD * (len(new) + len(other))
 
 
 def _release_memory() -> None:
@@ -153,7 +157,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], definition: str, with_ids: bool)
                 ends = np.append(0, np.cumsum(columns["n_tokens"].to_numpy())).astype(np.int32)
                 columns["ids"] = pa.ListArray.from_arrays(ends, np.array(" ".join(filter(None, ids)).split(), dtype=np.int32))
             yield pa.RecordBatch.from_pydict(columns)
-    words.forget()
+    del words
     _release_memory()
 
 
