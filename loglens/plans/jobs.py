@@ -24,7 +24,7 @@ from loglens.operators.sinks import (
 )
 from loglens.operators.trigger import growth_since_firing
 from loglens.operators.trigger import growth_trigger as _growth_trigger
-from loglens.plans import analytics, firings, journeys
+from loglens.plans import analytics, firings, journeys, related
 from loglens.plans.stored import loaded_logs, load_tables, table_paths
 from loglens.schema import LOG_COLUMNS, LOG_KEY, LOG_SCHEMA, RECORD_SCHEMA
 from loglens.sources import tables
@@ -386,6 +386,10 @@ def linked_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.linked_visitors(_records(spark, folder))
 
 
+def related_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return related.related_pages(_records(spark, folder), k)
+
+
 def error_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.error_rate_by_hour(_logs(spark, folder))
 

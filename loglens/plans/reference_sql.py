@@ -69,3 +69,12 @@ GROWTH_TRIGGER = """WITH RECURSIVE S AS (
                  CASE WHEN S.ip_count - T.baseline > 5000 THEN S.ip_count ELSE T.baseline END
           FROM T JOIN S ON S.i = T.i + 1)
         SELECT batch_id, ip_count, fired, baseline FROM T"""
+RELATED_PAGES = """WITH S AS (SELECT DISTINCT pageid, visitorid FROM log_records WHERE visitorid != ''),
+        N AS (SELECT pageid, count(*) AS n FROM S GROUP BY pageid),
+        C AS (SELECT a.pageid, b.pageid AS related_pageid, count(*) AS common_visitors
+              FROM S a JOIN S b ON a.visitorid = b.visitorid AND a.pageid != b.pageid GROUP BY ALL),
+        J AS (SELECT C.*, common_visitors / (p.n + q.n - common_visitors) AS similarity
+              FROM C JOIN N p ON p.pageid = C.pageid JOIN N q ON q.pageid = C.related_pageid)
+        SELECT pageid, CAST(row_number() OVER (PARTITION BY pageid ORDER BY similarity DESC, related_pageid) AS INTEGER) AS rank,
+               related_pageid, common_visitors, similarity
+        FROM J QUALIFY rank <= 10"""

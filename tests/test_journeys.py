@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -9,6 +10,7 @@ from loglens.operators.dedup import log_table
 from loglens.operators.trigger import growth_since_firing
 from loglens.plans.firings import report_at_each_firing
 from loglens.plans.journeys import error_aftermath, visitor_peak_rate
+from loglens.plans.related import related_pages
 from loglens.schema import RECORD_SCHEMA
 
 
@@ -55,6 +57,24 @@ def test_error_aftermath(spark):
     assert {tuple(r) for r in found} == {(p, c.total(), c["recovered"], c["stayed"], c["left"]) for p, c in expected.items()}
 
 
+@pytest.mark.parametrize("busy", [0, 4, 12, 1000])
+def test_related_pages(spark, busy):
+    rng = random.Random(5)
+    views = [(f"/{rng.randint(0, 5)}/{rng.randint(0, 9)}", f"v{rng.randint(0, 30)}") for _ in range(150)]
+    views += [(f"/{a}/{b}", crawler) for a in range(6) for b in range(10) for crawler in ("bot", "spider")[: 1 + (b > 6)]]
+    views += [("/alone", ""), ("/alone", "once"), ("/0/0", "")]
+    visitors = defaultdict(set)
+    for page, visitor in views:
+        if visitor:
+            visitors[page].add(visitor)
+    expected = set()
+    for page, own in visitors.items():
+        shared = [(-Fraction(len(own & v), len(own | v)), q, len(own & v)) for q, v in visitors.items() if q != page and own & v]
+        expected |= {(page, rank, q, n, float(-s)) for rank, (s, q, n) in enumerate(sorted(shared)[:3], 1)}
+    found = related_pages(spark.createDataFrame(views, "pageid string, visitorid string"), 3, busy)
+    assert set(map(tuple, found.collect())) == expected
+
+
 @pytest.mark.parametrize(("threshold", "errors"), [(40, True), (25, True), (60, False)])
 def test_report_at_each_firing(spark, threshold, errors):
     rows = [r if errors else (*r[:6], "INFO", *r[7:]) for r in made_up(3, 500, 500)]
