@@ -108,6 +108,13 @@ def _text(value: Column, key: str) -> Column:
     )
 
 
+def _secret(value: Column, key: str) -> Column:
+    """Hexadecimal keys stay hexadecimal, and cloud access keys keep the letters that mark them."""
+    digits = _permuted(F.transform(F.split(value, ""), lambda c: _symbol(F.conv(c, 16, 10), 16)), key)
+    return F.when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _text(F.substring(value, F.lit(5), F.length(value)), key))).otherwise(
+        F.array_join(F.transform(digits, lambda s: F.lower(F.hex(s["x"]))), ""))
+
+
 def _luhn(digits: Column, doubled: int) -> Column:
     """Sum of digits from the right, every second one doubled, starting with place ``doubled``."""
     return F.aggregate(
@@ -188,6 +195,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(full["address"], F.when(~F.exists(F.split(value, r"\."), lambda o: o.cast("int") > 255), _address(value, key)).otherwise(value))
         .when(full["account"], F.when(_account_rest(value) == 1, _account(value, key)).otherwise(value))
         .when(full["card"], F.when(_luhn(digits, 1) % 10 == 0, _card(value, key)).otherwise(value))
+        .when(full["secret"], _secret(value, key))
         .otherwise(_text(value, key))
     )
 

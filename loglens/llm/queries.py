@@ -48,9 +48,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with personal data replaced, under the key in PSEUDONYM_KEY."""
+    """Documents with personal data replaced, under the secret key in PSEUDONYM_KEY; without one, a KeyError."""
     docs = read_table(spark, folder, "documents")
-    return pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", "change-me")).select("doc_id", "text", "n_replaced")
+    return pseudonymize(docs, os.environ["PSEUDONYM_KEY"]).select("doc_id", "text", "n_replaced")
 
 
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Each word of a clause is read as insult, threat, target, negation, speech or
-plain. Small transducers turn the row of readings into factors: an insult
-aimed at somebody counts more, a denied or reported one less. Running them
-side by side composes them. A text is worth the sum over its different words
+Each word of a clause is read as insult, threat, target, object, negation,
+speech or plain. Small transducers turn the row of readings into factors: an
+insult beside its target counts more, a denied or reported one less, and a
+threat counts little unless its object stands next to it. Running them side by
+side composes them. A text is worth the sum over its different words
 of their weightiest hit, so repetition alone adds nothing.
 
 Weights of insults are learned: words and word beginnings that stand out in
@@ -14,8 +15,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from math import log, log1p
 
 import pyarrow as pa
@@ -32,20 +34,34 @@ from loglens.sources.store import checkpointed
 ROLES = {
     "insult": "idiot idiots moron morons scum imbecile bastard",
     "threat": "kill hurt destroy strangle shoot stab töten umbringen tuer matar",
-    "target": "you your yours they them he she him her du dich dir euch sie tu toi vous te usted ustedes vosotros",
+    "target": "you your yours they them he she him her du dir sie tu toi vous usted ustedes vosotros",
+    "object": "dich euch te",
     "negation": "not no never nobody without nicht kein keine nie pas jamais sans nunca sin",
     "speech": "said says wrote called quoted claimed sagte schrieb dit écrit dijo escribió",
 }
 SEED_WEIGHT = 3.0
 STEMS = range(4, 8)
 _WORD = re.compile(r"\w+")
-_TOKEN = re.compile(r"\w+|[.!?;:\n]+")
+#: Words, with contracted negations as one; commas; ends of clauses. A colon or quotation mark ends none, as reports go on behind it.
+_TOKEN = re.compile(r"\w+n['’]t\b|\w+|,|[.!?;\n]+")
 
-#: For each transducer: (state, reading) -> (next state, factor of a hit here). Others keep the state, with factor 1.
+#: For each transducer: (state, reading) -> (next state, factor of a hit here, factor of the hit before). Others keep the state, with factors 1.
 GRAMMAR = {
-    "aim": {("", "target"): ("aimed", 1.0), ("aimed", "insult"): ("aimed", 1.5), ("aimed", "threat"): ("aimed", 1.5), ("", "threat"): ("", 0.3)},
-    "denial": {("", "negation"): ("denied", 1.0), ("denied", "insult"): ("", 0.4), ("denied", "threat"): ("", 0.2)},
-    "report": {("", "speech"): ("told", 1.0), ("told", "insult"): ("told", 0.5), ("told", "threat"): ("told", 0.3)},
+    "aim": {
+        ("", "target"): ("named", 1.0, 1.0), ("", "object"): ("faced", 1.0, 1.0), ("named", "object"): ("faced", 1.0, 1.0),
+        ("named", "insult"): ("named", 1.5, 1.0), ("faced", "insult"): ("named", 1.5, 1.0),
+        ("", "insult"): ("insulted", 1.0, 1.0), ("insulted", "target"): ("named", 1.0, 1.5),
+        # Who stands before a threat makes it; only its object is threatened.
+        ("", "threat"): ("threatened", 0.3, 1.0), ("named", "threat"): ("threatened", 0.3, 1.0), ("insulted", "threat"): ("threatened", 0.3, 1.0),
+        ("threatened", "threat"): ("threatened", 0.3, 1.0), ("faced", "threat"): ("named", 1.5, 1.0),
+        ("threatened", "target"): ("named", 1.0, 5.0), ("threatened", "object"): ("named", 1.0, 5.0),
+        ("threatened", "plain"): ("", 1.0, 1.0), ("threatened", "comma"): ("", 1.0, 1.0), ("threatened", "insult"): ("insulted", 1.0, 1.0),
+    },
+    "denial": {
+        ("", "negation"): ("denied", 1.0, 1.0), ("denied", "comma"): ("", 1.0, 1.0),
+        ("denied", "insult"): ("", 0.4, 1.0), ("denied", "threat"): ("", 0.2, 1.0),
+    },
+    "report": {("", "speech"): ("told", 1.0, 1.0), ("told", "insult"): ("told", 0.5, 1.0), ("told", "threat"): ("told", 0.3, 1.0)},
 }
 
 
@@ -61,22 +77,47 @@ class Lexicon:
 
     def read(self, word: str) -> tuple[str, float]:
         found = max([self.learned.get(word, 0.0), *(self.learned.get(f"{word[:n]}*", 0.0) for n in STEMS)])
-        return ("insult", found) if found else self.roles.get(word, ("", 0.0))
+        if found:
+            return "insult", found
+        return self.roles.get(word) or ("comma" if word == "," else "negation" if word[-2:] in ("'t", "’t") else "plain", 0.0)
 
 
 def clause_hits(readings: list[tuple[str, str, float]]) -> dict[str, float]:
     """The composed transducers' weight of each insult and threat in one clause of (word, role, weight)."""
-    states, hits = dict.fromkeys(GRAMMAR, ""), {}
+    states, hits, last = dict.fromkeys(GRAMMAR, ""), {}, ("", 0.0)
     for word, role, weight in readings:
-        hit = weight if role in ("insult", "threat") else 0.0
+        hit, earlier = weight if role in ("insult", "threat") else 0.0, last[1]
         for name, rules in GRAMMAR.items():
-            states[name], factor = rules.get((states[name], role), (states[name], 1.0))
-            hit *= factor
+            states[name], here, before = rules.get((states[name], role), (states[name], 1.0, 1.0))
+            hit *= here
+            earlier *= before
+        if earlier > last[1]:
+            hits[last[0]] = max(earlier, hits[last[0]])
         if hit:
             hits[word] = max(hit, hits.get(word, 0.0))
+            last = (word, hit)
     return hits
 
 
+def text_hits(text: str, read: Callable[[str], tuple[str, float]]) -> tuple[dict[str, float], int]:
+    """The weightiest hit of each word in a text in small letters, and the number of clauses with one."""
+    hits: dict[str, float] = {}
+    clause: list[tuple[str, str, float]] = []
+    clauses = 0
+    for token in chain((m.group() for m in _TOKEN.finditer(text)), "."):
+        if token[0] in ".!?;\n":
+            own = clause_hits(clause)
+            hits |= {w: max(x, hits.get(w, 0.0)) for w, x in own.items()}
+            clauses += bool(own)
+            clause = []
+            continue
+        role, weight = read(token)
+        # Plain words matter only right behind a threat.
+        if role != "plain" or (clause and clause[-1][1] == "threat"):
+            clause.append((token, role, weight))
+    return hits, clauses
+
+
 def _candidates(text: str) -> set[str]:
     words = set(_WORD.findall(text.lower()))
     return words | {f"{w[:n]}*" for w in words for n in STEMS if len(w) >= n}
@@ -150,15 +191,7 @@ def _weighed(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa
             for text in rows.column("text").to_pylist():
                 lower, hits, n = (text or "").lower(), {}, 0
                 if any(read(w)[0] in ("insult", "threat") for w in set(_WORD.findall(lower))):
-                    clause: list[tuple[str, str, float]] = []
-                    for token in [*_TOKEN.findall(lower), "."]:
-                        if token[0] in ".!?;:\n":
-                            own = clause_hits(clause)
-                            hits |= {w: max(x, hits.get(w, 0.0)) for w, x in own.items()}
-                            n += bool(own)
-                            clause = []
-                        elif (reading := read(token))[0]:
-                            clause.append((token, *reading))
+                    hits, n = text_hits(lower, read)
                 totals.append(log1p(sum(hits.values())))
                 clauses.append(n)
             rest = {c: rows.column(c) for c in rows.schema.names if c != "text"}
