@@ -57,7 +57,7 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of each document; fold 2 of 7 is held out from learning."""
     scored = text_log_probabilities(read_table(spark, folder, "documents"), fold(F.col("doc_id"), 7) != 2)
     return scored.select(
-        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 
 
