@@ -127,14 +127,18 @@ def conflicting_copies(records: DataFrame) -> DataFrame:
 
     ``variants`` counts distinct (ip, level, method, version, status), a NULL
     counting as a value; the winner is first in (batch_id, seq) order.
+
+    Rows are shuffled once, by key. Variants, then addresses, then keys are
+    counted up within that partitioning, so no row is repeated for a count.
     """
-    variant = F.struct("ip", "loglevel", "httpmethod", "httpversion", "statuscode")
-    per_key = records.groupBy(*LOG_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(variant).alias("variants"),
-        F.count_distinct("ip").alias("distinct_ips"),
-        F.min(F.struct("batch_id", "seq")).alias("_w"),
-    )
+    first = F.min("_w").alias("_w")
+    rows = records.select(*LOG_KEY, "ip", "loglevel", "httpmethod", "httpversion", "statuscode", "batch_id", "seq").repartition(*LOG_KEY)
+    rows = rows.withColumn("_w", F.struct("batch_id", "seq"))
+    per_variant = rows.groupBy(*LOG_KEY, "ip", "loglevel", "httpmethod", "httpversion", "statuscode").agg(
+        F.count("*").alias("copies"), first)
+    per_ip = per_variant.groupBy(*LOG_KEY, "ip").agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"), first)
+    per_key = per_ip.groupBy(*LOG_KEY).agg(
+        F.sum("copies").alias("copies"), F.sum("variants").alias("variants"), F.count("ip").alias("distinct_ips"), first)
     return per_key.filter(F.col("copies") >= 2).select(
         *LOG_KEY, "copies", "variants", "distinct_ips",
         F.col("_w.seq").alias("winner_seq"), F.col("_w.batch_id").alias("winner_batch_id"),

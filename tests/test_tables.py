@@ -44,3 +44,14 @@ def test_generator_rules(spark, data_dir):
     shares = a.groupBy("statuscode").count().collect()
     share = {r.statuscode: r["count"] / 5000 for r in shares}
     assert abs(share[200] - 0.835) < 0.02
+
+
+def test_conflicting_copies_are_counted_without_repeating_rows(spark):
+    from loglens.plans.analytics import conflicting_copies
+    from loglens.schema import RECORD_SCHEMA
+
+    ips = ["10.0.0.1", "10.0.0.1", None, "10.0.0.2", None]
+    rows = [(9 - k, 3 - k // 2, 5, "/a/b", "v", ip, "INFO", "GET", "HTTP/1.1", 200 + k // 4) for k, ip in enumerate(ips)]
+    found = conflicting_copies(spark.createDataFrame([*rows, (20, 1, 6, "/a/b", "v", None, "INFO", "GET", "HTTP/1.1", 200)], RECORD_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [(5, "/a/b", "v", 5, 4, 2, 5, 1)]
+    assert "Expand" not in found._jdf.queryExecution().toString()
