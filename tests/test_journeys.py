@@ -9,7 +9,7 @@ import pytest
 from loglens.operators.dedup import log_table
 from loglens.operators.trigger import growth_since_firing
 from loglens.plans.firings import report_at_each_firing
-from loglens.plans.journeys import error_aftermath, visitor_peak_rate
+from loglens.plans.journeys import error_aftermath, visitor_peak_rate, visitor_sessions
 from loglens.plans.related import related_pages
 from loglens.schema import RECORD_SCHEMA
 
@@ -112,3 +112,21 @@ def test_growth_since_firing(spark):
         since, base = (step, count) if fired else (since, base)
     found = growth_since_firing(spark.createDataFrame(counts, "batch_id long, ips long"), "batch_id", "ips", 20)
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_sessions_of_a_busy_visitor_are_scanned_in_ranges(spark):
+    rows = made_up(8, 900, 40_000)
+    logs = defaultdict(list)
+    for ts, page, visitor in first_rows(rows):
+        logs[visitor].append((ts, page))
+    expected = set()
+    for visitor, own in logs.items():
+        sessions = []
+        for ts, page in sorted(own):
+            if not sessions or ts - sessions[-1][-1][0] > 300:
+                sessions.append([])
+            sessions[-1].append((ts, page))
+        expected |= {(visitor, k, s[0][0], s[-1][0], len(s), len({page for _, page in s})) for k, s in enumerate(sessions, 1)}
+    found = visitor_sessions(spark.createDataFrame(rows, RECORD_SCHEMA), 300)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert "windowspecdefinition(visitorid" not in found._jdf.queryExecution().toString()
