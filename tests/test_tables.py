@@ -55,3 +55,11 @@ def test_conflicting_copies_are_counted_without_repeating_rows(spark):
     found = conflicting_copies(spark.createDataFrame([*rows, (20, 1, 6, "/a/b", "v", None, "INFO", "GET", "HTTP/1.1", 200)], RECORD_SCHEMA))
     assert [tuple(r) for r in found.collect()] == [(5, "/a/b", "v", 5, 4, 2, 5, 1)]
     assert "Expand" not in found._jdf.queryExecution().toString()
+
+
+def test_log_rows_are_not_sorted_before_they_are_shuffled(spark):
+    from loglens.operators.dedup import log_table
+    from loglens.schema import RECORD_SCHEMA
+
+    plan = log_table(spark.createDataFrame([], RECORD_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan.split("Exchange hashpartitioning")[-1]
