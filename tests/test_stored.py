@@ -173,3 +173,14 @@ def test_extreme_timestamps_do_not_stop_a_table_or_report(spark, tmp_path):
     table = new_folder(spark, "logs")
     assert [load_log_table(records, table, k).count() for k in (0, 1)] == [4, 0]
     assert jobs.sample_logs(spark, folder).count() == 4
+
+
+def test_a_small_batch_takes_few_jobs(spark):
+    lines = spark.createDataFrame(
+        [("a.log", k, f"{1_772_000_000_000 + k};v{k % 5};10.0.0.{k};GET;/a/b{k % 3};HTTP/1.1;200;INFO") for k in range(20)],
+        "file_name string, line_no int, value string").withColumn("arrived_at", F.timestamp_seconds(F.lit(1_772_000_100)))
+    root, newest = new_folder(spark, "ingest"), lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    ingest.ingest_lines_batch(lines, 0, root)
+    before = newest()
+    ingest.ingest_lines_batch(lines, 1, root)
+    assert newest() - before <= 32
