@@ -37,12 +37,12 @@ DISCOUNT, CHOSEN = 0.75, 0.97
 SLOT_BITS = 22
 GATES = 16
 FREQUENT = 100_000
-SAMPLE = 20_000
 _BLOCKS, _CHUNK = 64, 1 << 19
 _END, _STOP = b"\x00", b" "
 _K = [mix64(np.array([k + 101], dtype=np.uint64)) | np.uint64(1) for k in range(16)]
-#: Gates of the word mixer, and texts whose bits its weights are learned from.
-WORD_GATES, WORD_SAMPLE = 12, 500
+WORD_GATES = 12
+#: Curvature that weights start with: how much evidence it takes to move them.
+_SPELLING_PRIOR, _WORD_PRIOR = 5.0, 50.0
 _TOKENS = 1 << 15
 #: Hash under which the end mark is counted; a word has it with probability 2^-64.
 END_HASH = 1
@@ -150,10 +150,8 @@ class BitMixer:
         seen = zero + one
         return _log_odds(zero, one, 0.2), 4 * _steps_passed(seen, self.WORD_SEEN), _steps_passed(seen, self.BYTES_SEEN)
 
-    def learn(self, words: list[bytes]) -> None:
+    def learn(self, words: list[bytes], curve: np.ndarray) -> None:
         """Refine the weights batch by batch with online Newton steps; each batch is predicted before it is learned from."""
-        width = len(ORDERS)
-        curve = np.tile(np.eye(width) * 5.0, (GATES, 1, 1))
         for at in range(0, len(words), 500):
             data, starts = _spelled(words[at: at + 500])
             seen = [(bit, *self._inputs(slots, bit)) for bit, slots in _bits(data, _contexts(data, starts))]
@@ -179,7 +177,7 @@ class BitMixer:
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch], languages: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (rows for whole in batches for rows in text_slices(whole)):
         data, starts = joined(batch.column("text"))
         begin, end, first = word_spans(data, starts)
         language = np.repeat(batch.column("language").to_numpy(), np.diff(first))
@@ -234,12 +232,47 @@ def _sum_of_tables(blocks: DataFrame, slots: int) -> np.ndarray:
     return table.ravel()
 
 
+def _prior(weights: np.ndarray, strength: float) -> np.ndarray:
+    return np.tile(np.eye(weights.shape[1]) * strength, (len(weights), 1, 1))
+
+
+_WEIGHTS = "weights array<double>, curve array<double>"
+
+
+def _evidence(weights: np.ndarray, curve: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"weights": [weights.ravel().tolist()], "curve": [curve.ravel().tolist()]})
+
+
+def combined_weights(parts: DataFrame, start: np.ndarray, strength: float) -> np.ndarray:
+    """The weights that all parts learned, each part counting as much as its curvature says.
+
+    Every part starts from ``start``, which counts once and not once for each part.
+    """
+    prior = _prior(start, strength)
+    curve, pull = prior.copy(), prior @ start[:, :, None]
+    for row in parts.collect():
+        own = np.array(row.curve).reshape(curve.shape)
+        curve += own - prior
+        pull += own @ np.array(row.weights).reshape(start.shape)[:, :, None] - prior @ start[:, :, None]
+    return np.linalg.solve(curve, pull)[:, :, 0]
+
+
+def _spelling_weights(batches: Iterator[pa.RecordBatch], mixer: BitMixer) -> Iterator[pa.RecordBatch]:
+    curve, mixer = _prior(mixer.weights, _SPELLING_PRIOR), BitMixer(mixer.table, mixer.weights.copy())
+    for batch in batches:
+        mixer.learn(batch.column("word").to_pylist(), curve)
+    yield _evidence(mixer.weights, curve)
+
+
 def fit_mixer(words: DataFrame) -> BitMixer:
-    """Count the bits of all distinct words on the executors; learn the weights on ``SAMPLE`` of them."""
+    """Count the bits of all distinct words, and learn the weights from all of them, on the executors."""
     known = words.filter((F.col("total") > 0) & (F.col("key") != END_HASH))
     mixer = BitMixer.from_counts(_sum_of_tables(known.select("word").mapInArrow(_tables, _BLOCK), 1 << SLOT_BITS))
-    mixer.learn([bytes(r.word) for r in known.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).select("word").collect()])
-    return mixer
+    counted = words.sparkSession.sparkContext.broadcast(mixer)
+    parts = known.select("word").mapInArrow(lambda b: _spelling_weights(b, counted.value), _WEIGHTS)
+    weights = combined_weights(parts, mixer.weights, _SPELLING_PRIOR)
+    counted.destroy()
+    return BitMixer(mixer.table, weights)
 
 
 def _word_scores(times: np.ndarray, new: np.ndarray, tokens: np.ndarray, distinct: np.ndarray) -> np.ndarray:
@@ -409,13 +442,12 @@ def _context_table(batches: Iterator[pa.RecordBatch], listed: ListedWords, mixer
 
 
 def _learned_weights(batches: Iterator[pa.RecordBatch], listed: ListedWords, mixer: WordMixer) -> Iterator[pa.RecordBatch]:
-    curve = np.tile(np.eye(3) * 50.0, (WORD_GATES, 1, 1))
-    mixer = replace(mixer, weights=mixer.weights.copy())
+    curve, mixer = _prior(mixer.weights, _WORD_PRIOR), replace(mixer, weights=mixer.weights.copy())
     for batch in batches:
         for rows in text_slices(batch):
             words, _, language, _, _ = listed.read(rows.column("text"))
             mixer.learn(words, language, curve)
-    yield pa.RecordBatch.from_pydict({"weights": [mixer.weights.ravel().tolist()]})
+    yield _evidence(mixer.weights, curve)
 
 
 def _halved(table: np.ndarray) -> np.ndarray:
@@ -428,7 +460,7 @@ def fit_word_mixer(learned: DataFrame, listed: ListedWords) -> tuple[Broadcast,
     """The listed words and their mixer, sent to all executors, and the mixer's weights.
 
     Contexts are counted over all texts of ``learned``, in slots that grow with
-    their words up to 2^``SLOT_BITS``; weights are learned on ``WORD_SAMPLE`` texts.
+    their words up to 2^``SLOT_BITS``; weights are learned from all of them too.
     """
     context = learned.sparkSession.sparkContext
     tree = WordTree(listed.total)
@@ -439,12 +471,8 @@ def fit_word_mixer(learned: DataFrame, listed: ListedWords) -> tuple[Broadcast,
     table = _sum_of_tables(learned.select("text").mapInArrow(lambda b: _context_table(b, *plain.value, slots), _BLOCK), slots)
     plain.destroy()
     full = context.broadcast((listed, WordMixer(tree, odds, _halved(table), weights)))
-    ids = learned.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(WORD_SAMPLE).distinct()
-    sample = learned.join(F.broadcast(ids), "doc_id").select("doc_id", "text").dropDuplicates(["doc_id"])
-    in_order = sample.repartition(1).sortWithinPartitions("doc_id").select("text")
-    for row in in_order.mapInArrow(lambda b: _learned_weights(b, *full.value), "weights array<double>").collect():
-        weights = np.array(row.weights).reshape(WORD_GATES, 3)
-    return full, weights
+    parts = learned.select("text").mapInArrow(lambda b: _learned_weights(b, *full.value), _WEIGHTS)
+    return full, combined_weights(parts, weights, _WORD_PRIOR)
 
 
 _DOC = "row long, doc_id long, learned boolean, n_bytes long, n_tokens long, n_known long, base double, score double, rare array<long>, state array<byte>"
