@@ -184,3 +184,12 @@ def test_a_small_batch_takes_few_jobs(spark):
     before = newest()
     ingest.ingest_lines_batch(lines, 1, root)
     assert newest() - before <= 32
+
+
+def test_a_small_batch_is_written_without_shuffles(spark):
+    records = spark.createDataFrame(made_up_records(2), RECORD_SCHEMA)
+    root, tracker = new_folder(spark, "ingest"), spark.sparkContext.statusTracker()
+    ingest.ingest_records_batch(records.filter("batch_id = 0"), 0, root)
+    before = set(tracker.getJobIdsForGroup(None))
+    ingest.ingest_records_batch(records.filter("batch_id = 1"), 1, root)
+    assert len(set(tracker.getJobIdsForGroup(None)) - before) <= 24
