@@ -193,3 +193,10 @@ def test_a_small_batch_is_written_without_shuffles(spark):
     before = set(tracker.getJobIdsForGroup(None))
     ingest.ingest_records_batch(records.filter("batch_id = 1"), 1, root)
     assert len(set(tracker.getJobIdsForGroup(None)) - before) <= 24
+
+
+def test_reading_a_view_takes_no_job(spark, streamed):
+    tracker, stored = spark.sparkContext.statusTracker(), StoredLogs(spark, streamed[1])
+    before = set(tracker.getJobIdsForGroup(None))
+    assert {"level", "loglevel"} <= set(stored.view("logs_by_loglevel").columns)
+    assert set(tracker.getJobIdsForGroup(None)) == before
