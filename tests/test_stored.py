@@ -200,3 +200,16 @@ def test_reading_a_view_takes_no_job(spark, streamed):
     before = set(tracker.getJobIdsForGroup(None))
     assert {"level", "loglevel"} <= set(stored.view("logs_by_loglevel").columns)
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_a_monitored_batch_takes_few_jobs(spark):
+    lines = spark.range(0, 20, 1, 1).selectExpr(
+        "'a.log' file_name", "cast(id as int) line_no", "timestamp_seconds(1772000100) arrived_at",
+        "concat(1772000000000 + id, ';v;10.0.0.', id, ';GET;/a/b;HTTP/1.1;', if(id = 7, 'none', '200'), ';INFO') value")
+    root, tracker = new_folder(spark, "monitor"), spark.sparkContext.statusTracker()
+    ingest.ingest_lines_batch(lines, 0, root, monitor_only=True)
+    before = set(tracker.getJobIdsForGroup(None))
+    ingest.ingest_lines_batch(lines, 1, root, monitor_only=True)
+    assert len(set(tracker.getJobIdsForGroup(None)) - before) <= 4
+    state = read_stored(spark, table_paths(root)["monitor"])
+    assert rows_of(state, ["batch_id", "file_name", "approx_ips", "fired"]) == [(0, "a.log", 19, False), (1, "a.log", 19, False)]
