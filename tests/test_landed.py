@@ -4,7 +4,7 @@ import os
 
 from loglens.plans import jobs
 from loglens.schema import LINE_FIELDS
-from loglens.sources.landed import publish_text, read_landed
+from loglens.sources.landed import _blocks, number_file, publish_text, read_landed
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
@@ -45,3 +45,11 @@ def test_exported_files_are_small_and_complete(spark, data_dir, tmp_path):
     for path in files:
         with open(path) as file:
             assert sum(1 for _ in file) <= 100
+
+
+def test_a_single_file_is_numbered_without_a_join(spark, tmp_path):
+    (tmp_path / "one.log").write_bytes(b"a\n\nb\r\nlast")
+    rows = number_file(_blocks(spark.read.text(str(tmp_path), lineSep="\n").select("value", "_metadata")))
+    assert "Join" not in rows._jdf.queryExecution().toString()
+    assert sorted(rows.collect()) == sorted(read_landed(spark, str(tmp_path)).select(*rows.columns).collect())
+    assert [r.line_no for r in rows.collect()] == [1, 2, 3, 4]
