@@ -9,8 +9,6 @@ around it is encoded anew until its tokens meet those of both sides.
 
 from __future__ import annotations
 
-import contextlib
-import ctypes
 import hashlib
 import os
 from collections.abc import Iterator
@@ -21,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from loglens.llm.words import text_slices
+from loglens.llm.words import release_memory, text_slices
 
 PIECE = 2048
 #: Bytes of words and their ids that a task remembers, and what Python adds to each.
-REMEMBERED, OVERHEAD = 96 << 20, 190
+REMEMBERED, OVERHEAD = 40 << 20, 190
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -130,16 +128,9 @@ class Words:
         self.size += sum(map(len, new)) + sum(map(len, ids)) + sum(map(len, other.values())) + OVERHEAD * (len(new) + len(other))
 
 
-def _release_memory() -> None:
-    """Give back what earlier tasks of this worker have freed; a worker otherwise keeps its peak."""
-    pa.default_memory_pool().release_unused()
-    with contextlib.suppress(OSError, AttributeError):  # not every C library has it
-        ctypes.CDLL(None).malloc_trim(0)
-
-
 def _encoded(batches: Iterator[pa.RecordBatch], definition: str, with_ids: bool) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
-    _release_memory()
+    release_memory()
     words = Words(load_tokenizer(definition))
     for whole in batches:
         for batch in text_slices(whole):
@@ -158,7 +149,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], definition: str, with_ids: bool)
                 columns["ids"] = pa.ListArray.from_arrays(ends, np.array(" ".join(filter(None, ids)).split(), dtype=np.int32))
             yield pa.RecordBatch.from_pydict(columns)
     del words
-    _release_memory()
+    release_memory()
 
 
 def encode_documents(docs: DataFrame, definition: str, with_ids: bool = True) -> DataFrame:
